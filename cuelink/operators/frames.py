@@ -62,6 +62,7 @@ def pick_first(
     by: Sequence[str],
     order: Sequence[By],
     keep: Sequence[str],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group of ``by``: the first row by ``order``, with columns ``keep``.
 
@@ -69,12 +70,16 @@ def pick_first(
     aggregates partially before the shuffle: a hot group collapses to one row
     per map task instead of travelling whole to one reducer.  Rows tied on
     every ordering term resolve by the kept values themselves, so the result
-    never depends on partitioning.
+    never depends on partitioning.  ``extra`` aggregates (aliased) are
+    computed in the same pass and kept beside the chosen row.
     """
     payload = [F.col(f"`{c}`").alias(c) for c in keep]
     best = F.min(F.struct(*_sort_terms(df, order), *payload)).alias("_best")
-    grouped = df.groupBy(*by).agg(best)
-    return grouped.select(*by, *[F.col(f"_best.`{c}`").alias(c) for c in keep if c not in by])
+    grouped = df.groupBy(*by).agg(best, *extra)
+    extra_names = [c for c in grouped.columns if c not in (*by, "_best")]
+    return grouped.select(
+        *by, *[F.col(f"_best.`{c}`").alias(c) for c in keep if c not in by], *extra_names
+    )
 
 
 def top_n_per_group(

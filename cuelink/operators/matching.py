@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cuelink.functions import text
 from cuelink.operators.blocking import candidate_songs, keyed_reports
-from cuelink.operators.frames import asc, desc, pick_first, top_n_per_group
+from cuelink.operators.frames import asc, desc, pick_first, positive_sum, top_n_per_group
 from cuelink.sources.schemas import BEST_MATCH_COLUMNS, ID
 from cuelink.sources.tables import POSITION
 
@@ -191,3 +191,36 @@ def writer_match_explain(reports: DataFrame, lookup: DataFrame, catalog: DataFra
         F.col("_cleaned").contains(F.col("writer_token")).alias("hit"),
         text.token_points("_cleaned", "writer_token").alias("points"),
     )
+
+
+def unmatched_reports(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ids that got no catalog song, why, and how many lines and plays they carry.
+
+    ``no_key``: every line of the id has a NULL title; ``no_candidate``: no
+    index key equals any of its keys; ``not_in_catalog``: candidate codes
+    exist but none has a catalog row.
+    """
+    scored = scored_candidates(reports, lookup, catalog)
+    win = pick_winners_with(scored, [F.max(F.col("lookup_song_code").isNotNull()).alias("_hit")])
+    lines = (
+        reports.where(F.col(ID).isNotNull())
+        .groupBy(F.col(ID).alias("_lid"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            positive_sum("play_count").alias("plays"),
+            F.max(F.col("input_title").isNotNull()).alias("_titled"),
+        )
+    )
+    missing = win.where(F.col("database_song_code").isNull())
+    joined = missing.join(lines, missing[ID] == lines["_lid"])
+    reason = (
+        F.when(~F.col("_titled"), "no_key")
+        .when(~F.col("_hit"), "no_candidate")
+        .otherwise("not_in_catalog")
+    )
+    return joined.select(ID, "my_lookup_key", reason.alias("reason"), "rows", "plays")
+
+
+def pick_winners_with(scored: DataFrame, extra) -> DataFrame:
+    """Winners plus extra per-id aggregates computed in the same pass."""
+    return pick_first(scored, [ID], WINNER_ORDER, _winner_keep(scored), extra)

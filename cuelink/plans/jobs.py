@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
-from cuelink.operators import blocking, evaluation, matching
+from cuelink.operators import analytics, blocking, evaluation, matching, quality
 from cuelink.plans import linkage
 from cuelink.session import work_dir
 from cuelink.sources import tables as src
@@ -90,11 +90,7 @@ def clean_input_writers(spark: SparkSession, root: str) -> DataFrame:
 
 def tokenize_catalog_writers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (code, writer token) pairs of the catalog."""
-    catalog = load(spark, root, "song_codes").where(F.col("database_song_writers").isNotNull())
-    return catalog.select(
-        "database_song_code",
-        F.explode(text.writer_tokens("database_song_writers")).alias("writer_token"),
-    ).distinct()
+    return analytics.song_tokens(load(spark, root, "song_codes"))
 
 
 def normalize_song_code(spark: SparkSession, root: str) -> DataFrame:
@@ -171,3 +167,129 @@ def gold_disagreements(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_key_fidelity(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.gold_key_fidelity(load(spark, root, "matched_sample"))
+
+
+# Data quality -----------------------------------------------------------------
+
+
+def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A delivered table as stored: not trimmed, not renamed."""
+    return src.read_table(spark, src.table_path(root, name))
+
+
+def validate_usage_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every report line with its reject reason; good lines and set-aside lines
+    are stored as two tables (``clean`` and ``quarantine``) under the shared folder."""
+    checked = quality.validate_usage_reports(load(spark, root, "usage_reports"))
+    outcome = F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine")
+    stored = src.store_table(
+        checked.withColumn("outcome", outcome), work_dir(spark, "validated_reports"), ["outcome"]
+    )
+    return stored.select(*quality.REPORT_COLUMNS, "reject_reason")
+
+
+def dedup_usage_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One current line per report id, stored as a table keyed by id."""
+    current = quality.current_lines(load(spark, root, "usage_reports"))
+    return src.store_table(current, work_dir(spark, "current_reports"))
+
+
+def duplicate_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_report_lines(raw(spark, root, "usage_reports"))
+
+
+def conflicting_report_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conflicting_report_ids(load(spark, root, "usage_reports"))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.column_profile({name: raw(spark, root, name) for name in src.TABLE_NAMES})
+
+
+def orphan_lookup_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_lookup_codes(load(spark, root, "title_lookup"), load(spark, root, "song_codes"))
+
+
+def catalog_codes_without_key(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_codes_without_key(load(spark, root, "title_lookup"), load(spark, root, "song_codes"))
+
+
+def lookup_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.lookup_key_drift(load(spark, root, "title_lookup"), load(spark, root, "song_codes"))
+
+
+def catalog_duplicate_codes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_duplicate_codes(load(spark, root, "song_codes"))
+
+
+def title_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.title_key_collisions(load(spark, root, "song_codes"))
+
+
+def near_miss_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.near_miss_keys(load(spark, root, "usage_reports"), load(spark, root, "title_lookup"))
+
+
+def block_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.block_size_profile(load(spark, root, "usage_reports"), load(spark, root, "title_lookup"))
+
+
+def hot_keys_top(spark: SparkSession, root: str) -> DataFrame:
+    return quality.hot_keys_top(load(spark, root, "usage_reports"), load(spark, root, "title_lookup"))
+
+
+def daily_report_volume(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_report_volume(load(spark, root, "usage_reports"))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arrival_profile(load(spark, root, "usage_reports"))
+
+
+# Play analytics -----------------------------------------------------------------
+
+
+def matched_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every id's current line beside its best-match song and similarity."""
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    return analytics.matched_lines(quality.current_lines(reports), matching.winners(reports, lookup, catalog))
+
+
+def unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    return matching.unmatched_reports(reports, lookup, catalog)
+
+
+def matched_plays_by_song(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.matched_plays_by_song(matched_current_lines(spark, root))
+
+
+def plays_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.plays_rollup(matched_current_lines(spark, root))
+
+
+def top_songs_per_licensee(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_songs_per_licensee(matched_current_lines(spark, root))
+
+
+def match_quality_by_licensee(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.match_quality_by_licensee(matched_current_lines(spark, root))
+
+
+def unidentified_titles_top(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unidentified_titles_top(matched_current_lines(spark, root))
+
+
+def writer_play_totals(spark: SparkSession, root: str) -> DataFrame:
+    tokens = analytics.song_tokens(load(spark, root, "song_codes"))
+    return analytics.writer_play_totals(matched_current_lines(spark, root), tokens)
+
+
+def writer_token_index(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.writer_token_index(load(spark, root, "song_codes"))
+
+
+def build_title_index(spark: SparkSession, root: str) -> DataFrame:
+    """Our own key-to-code index of the catalog, stored as a table."""
+    index = analytics.build_title_index(load(spark, root, "song_codes"))
+    return src.store_table(index, work_dir(spark, "title_index"))

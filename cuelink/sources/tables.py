@@ -191,3 +191,17 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("sep", "\t")
         .csv(path)
     )
+
+
+def store_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = None) -> DataFrame:
+    """Replace ``path`` with ``df`` as Parquet and return the stored table.
+
+    Reading the written table back cuts the lineage: later steps, and a
+    rerun after an executor is lost, start from the files instead of
+    recomputing the plan.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
