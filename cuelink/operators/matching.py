@@ -37,7 +37,8 @@ WINNER_ORDER = (
 _WINNER_EXTRA = ("input_writers", "received_at")
 
 
-def _winner_keep(df: DataFrame) -> list[str]:
+def winner_columns(df: DataFrame) -> list[str]:
+    """Columns a winner carries besides the id."""
     keep = [c for c in BEST_MATCH_COLUMNS if c != ID] + list(_WINNER_EXTRA)
     if POSITION in df.columns:
         keep.append(POSITION)
@@ -71,7 +72,7 @@ def scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
 
 def pick_winners(scored: DataFrame) -> DataFrame:
     """One winner per id from scored candidates (or from earlier winners)."""
-    return pick_first(scored, [ID], WINNER_ORDER, _winner_keep(scored))
+    return pick_first(scored, [ID], WINNER_ORDER, winner_columns(scored))
 
 
 def winners(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def merge_winners(previous: DataFrame, scored_new: DataFrame) -> DataFrame:
     (old winner, new candidates) equals the winner over all its lines; old
     lines never need to be read again.
     """
-    keep = _winner_keep(previous)
+    keep = winner_columns(previous)
     cols = [ID, *keep]
     return pick_winners(previous.select(*cols).unionByName(scored_new.select(*cols)))
 
@@ -223,4 +224,4 @@ def unmatched_reports(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
 
 def pick_winners_with(scored: DataFrame, extra) -> DataFrame:
     """Winners plus extra per-id aggregates computed in the same pass."""
-    return pick_first(scored, [ID], WINNER_ORDER, _winner_keep(scored), extra)
+    return pick_first(scored, [ID], WINNER_ORDER, winner_columns(scored), extra)

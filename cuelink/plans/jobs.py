@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
-from cuelink.operators import analytics, blocking, evaluation, matching, quality
-from cuelink.plans import linkage
+from cuelink.operators import analytics, approx, blocking, evaluation, graph, learning, matching, quality
+from cuelink.plans import incremental, linkage
+from cuelink.streaming import jobs as streams
 from cuelink.session import work_dir
 from cuelink.sources import tables as src
 from cuelink.sources.schemas import ID
@@ -293,3 +294,103 @@ def build_title_index(spark: SparkSession, root: str) -> DataFrame:
     """Our own key-to-code index of the catalog, stored as a table."""
     index = analytics.build_title_index(load(spark, root, "song_codes"))
     return src.store_table(index, work_dir(spark, "title_index"))
+
+
+# Keeping the match table current ------------------------------------------------
+
+
+def merge_match_results(spark: SparkSession, root: str) -> DataFrame:
+    """Build the match table from earlier lines, then upsert the later ones."""
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    path = work_dir(spark, "match_table") + "/table"
+    return incremental.merge_match_results(spark, reports, lookup, catalog, path)
+
+
+def match_result_changes(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.match_result_changes(*linkage_inputs(spark, root))
+
+
+# Approximate summaries ---------------------------------------------------------
+
+
+def approx_distinct_keys_per_licensee(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_keys_per_licensee(load(spark, root, "usage_reports"))
+
+
+def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    matched = matching.best_match(*linkage_inputs(spark, root)).where(F.col("database_song_code").isNotNull())
+    return approx.approx_distance_quantiles(matched)
+
+
+def approx_heavy_keys(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_keys(load(spark, root, "usage_reports"))
+
+
+def sample_match_audit(spark: SparkSession, root: str) -> DataFrame:
+    """About one per cent of every licensee's matched ids, drawn at random."""
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    win = matching.best_match(reports, lookup, catalog).where(F.col("database_song_code").isNotNull())
+    current = quality.current_lines(reports).select(F.col(ID).alias("_cid"), "licensee")
+    matched = win.join(current, win[ID] == current["_cid"]).drop("_cid")
+    picked = approx.sample_match_audit(matched)
+    return picked.select(
+        "licensee", ID, "input_title", "database_song_code", "database_song_title", "similarity", "distance"
+    )
+
+
+def approx_similar_catalog_titles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_similar_catalog_titles(load(spark, root, "song_codes"))
+
+
+# Graphs of the catalog ---------------------------------------------------------
+
+
+def catalog_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return graph.catalog_duplicate_clusters(load(spark, root, "title_lookup"), load(spark, root, "song_codes"))
+
+
+def writer_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.writer_collaboration_components(load(spark, root, "song_codes"))
+
+
+# Learning from the hand-matched sample --------------------------------------------
+
+
+def match_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    model_dir = work_dir(spark, "acceptance_model")
+    return learning.match_acceptance_model(reports, lookup, catalog, load(spark, root, "matched_sample"), model_dir)
+
+
+def learn_score_weights(spark: SparkSession, root: str) -> DataFrame:
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    return learning.learn_score_weights(reports, lookup, catalog, load(spark, root, "matched_sample"))
+
+
+# Streaming ---------------------------------------------------------------------
+
+
+def stream_keyed_reports(spark: SparkSession, root: str) -> DataFrame:
+    source = src.table_path(root, "usage_reports")
+    return streams.stream_keyed_reports(spark, source, work_dir(spark, "stream_keyed_reports"))
+
+
+def stream_dedup_reports(spark: SparkSession, root: str) -> DataFrame:
+    source = src.table_path(root, "usage_reports")
+    return streams.stream_dedup_reports(spark, source, work_dir(spark, "stream_dedup_reports"))
+
+
+def stream_match_reports(spark: SparkSession, root: str) -> DataFrame:
+    source = src.table_path(root, "usage_reports")
+    lookup, catalog = load(spark, root, "title_lookup"), load(spark, root, "song_codes")
+    return streams.stream_match_reports(spark, source, lookup, catalog, work_dir(spark, "stream_match_reports"))
+
+
+def stream_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+    source = src.table_path(root, "usage_reports")
+    return streams.stream_daily_plays(spark, source, work_dir(spark, "stream_daily_plays"))
+
+
+def stream_delivery_sessions(spark: SparkSession, root: str) -> DataFrame:
+    source = src.table_path(root, "usage_reports")
+    return streams.stream_delivery_sessions(spark, source, work_dir(spark, "stream_delivery_sessions"))
