@@ -49,9 +49,46 @@ def repair_mojibake(
     return repaired
 
 
+_META = set("\\^$.|?*+()[]{}")
+
+
+def _as_literal(pattern: str) -> str | None:
+    """The text a regex matches if it matches exactly one literal text, else None."""
+    out, i = [], 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            if i + 1 < len(pattern) and not pattern[i + 1].isalnum():
+                out.append(pattern[i + 1])
+                i += 2
+                continue
+            return None
+        if ch in _META:
+            return None
+        out.append(ch)
+        i += 1
+    return "".join(out)
+
+
+def apply_rule(c: Column, pattern: str, replacement: str) -> Column:
+    """Replace every match of a Java regex, as ``String.replaceAll`` does.
+
+    Literal patterns use Spark's native string ``replace``, which gives the
+    same result as the regex without leaving Spark's UTF-8 strings.  Every
+    other pattern (anchors included: ``$`` also matches before a final line
+    terminator) stays a regex.  Each rule refers to its input once, so the
+    chained expression grows linearly with the rules.
+    """
+    plain = "$" not in replacement and "\\" not in replacement
+    literal = _as_literal(pattern)
+    if plain and literal:
+        return F.replace(c, F.lit(literal), F.lit(replacement))
+    return F.regexp_replace(c, pattern, replacement)
+
+
 def _regex_chain(c: Column, chain: Sequence[tuple[str, str]]) -> Column:
     for pattern, replacement in chain:
-        c = F.regexp_replace(c, pattern, replacement)
+        c = apply_rule(c, pattern, replacement)
     return c
 
 

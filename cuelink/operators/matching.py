@@ -75,8 +75,87 @@ def pick_winners(scored: DataFrame) -> DataFrame:
     return pick_first(scored, [ID], WINNER_ORDER, winner_columns(scored))
 
 
+# The order among the candidates of one report line: the terms of
+# WINNER_ORDER that vary between its candidates.
+PROBE_ORDER = (
+    desc("similarity"),
+    asc("distance"),
+    asc("database_song_code"),
+    asc("database_song_title"),
+    asc("database_song_writers"),
+)
+_PROBE = ("input_title", "input_writers")
+_PROBE_KEEP = (
+    "database_song_code",
+    "database_song_title",
+    "database_song_writers",
+    "similarity",
+    "distance",
+)
+
+
+def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The best candidate of every distinct (title, writers) of the report lines.
+
+    A line's candidates and their scores depend only on its title (through
+    the key) and its writers, so lines sharing both share their best
+    candidate.  Deduplicating first collapses a title sent a million times
+    to its distinct writer spellings, on the map side, before the key join;
+    keys, writer scores and edit distances are computed once per distinct
+    pair.  Grouping by the key as well keeps the choice on the partitions
+    of the key join.
+    """
+    probes = reports.where(F.col(ID).isNotNull()).select(*_PROBE).distinct()
+    keyed = probes.withColumns(
+        {
+            "my_lookup_key": text.title_key("input_title"),
+            "cleaned_writers": text.clean_input_writers("input_writers"),
+        }
+    )
+    songs = candidate_songs(lookup, catalog)
+    pairs = keyed.join(songs, keyed["my_lookup_key"] == songs["lookup_key"], "left").withColumns(
+        {
+            "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
+            "distance": text.title_distance("input_title", "database_song_title"),
+        }
+    )
+    return pick_first(pairs, ["my_lookup_key", *_PROBE], PROBE_ORDER, list(_PROBE_KEEP))
+
+
+def line_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every report line (non-NULL id) with its best candidate song.
+
+    Lines meet their pair's best candidate in an equi-join on (title,
+    writers), NULLs equal; a pair holding a large share of the lines is
+    split by adaptive execution, and the result needs one more shuffle, by
+    id, to pick winners.
+    """
+    cols = [ID, "input_title", "input_writers", "received_at"]
+    if POSITION in reports.columns:
+        cols.append(POSITION)
+    lines = reports.where(F.col(ID).isNotNull()).select(*cols)
+    best = probe_bests(reports, lookup, catalog).select(
+        F.col("input_title").alias("_t"),
+        F.col("input_writers").alias("_w"),
+        "my_lookup_key",
+        *_PROBE_KEEP,
+    )
+    on = lines["input_title"].eqNullSafe(best["_t"]) & lines["input_writers"].eqNullSafe(best["_w"])
+    return lines.join(best, on).drop("_t", "_w")
+
+
 def winners(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Best-match winners with the extra columns of the winning report row."""
+    """Best-match winners with the extra columns of the winning report row.
+
+    Equal to picking over every (line, candidate) pair, because the terms
+    that order candidates across lines (arrival, report title) are constant
+    within a line.
+    """
+    return pick_winners(line_bests(reports, lookup, catalog))
+
+
+def winners_from_all_pairs(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The same winners picked over every (line, candidate) pair; a check of :func:`winners`."""
     return pick_winners(scored_candidates(reports, lookup, catalog))
 
 
@@ -97,6 +176,11 @@ def merge_winners(previous: DataFrame, scored_new: DataFrame) -> DataFrame:
     return pick_winners(previous.select(*cols).unionByName(scored_new.select(*cols)))
 
 
+def merge_new_lines(previous: DataFrame, reports_new: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Winners after new report lines arrive, from old winners and the new lines."""
+    return merge_winners(previous, line_bests(reports_new, lookup, catalog))
+
+
 def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """The writer score of every candidate pair that has a catalog row."""
     return (

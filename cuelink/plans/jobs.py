@@ -22,8 +22,10 @@ from cuelink.sources.schemas import ID
 
 
 def load(spark: SparkSession, root: str, name: str, position: bool = False) -> DataFrame:
-    """One delivered table of ``root``, loaded."""
+    """One delivered table of ``root``, loaded (report lines spread over the cores)."""
     raw = src.read_table(spark, src.table_path(root, name), position=position)
+    if name == "usage_reports":
+        raw = src.spread(raw)
     return src.LOADERS[name](raw)
 
 

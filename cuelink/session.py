@@ -15,12 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins by
 # their real sizes (broadcasting a side only below the threshold), splits
-# skewed join partitions and merges small shuffle partitions.
+# skewed join partitions even where that costs one more shuffle after the
+# join, and merges small shuffle partitions.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",

@@ -205,3 +205,17 @@ def store_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that scans into fewer partitions than the session has cores.
+
+    A small file of one row group scans as one task, and the key rules are
+    CPU-heavy; a round-robin repartition lets every core work.  Tables that
+    already scan into enough partitions, as any large input does, are left
+    as they are and pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
