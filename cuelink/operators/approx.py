@@ -13,17 +13,20 @@ from cuelink.functions import text
 from cuelink.sources.schemas import ID
 
 
-def approx_distinct_keys_per_licensee(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct title keys of each licensee.
-
-    With a relative standard deviation of 1% the estimate stays within 5%
-    of the exact count (five standard deviations); licensees whose keys are
-    all NULL or empty still appear, with 0.
+def approx_distinct_keys_per_licensee(reports: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct title keys of each licensee, from a mergeable HyperLogLog sketch.
+
+    The DataSketches HLL sketch keeps small sets as exact coupon lists and,
+    with 2^14 buckets, has a relative standard error under 1% beyond them,
+    so the estimate stays within 5% of the exact count.  Sketches merge
+    across partitions, so each task ships one small sketch per licensee.
+    Licensees whose keys are all NULL or empty still appear, with 0.
     """
     key = text.title_key("input_title")
     valid = F.when(key.isNotNull() & (key != ""), key)
-    return reports.groupBy("licensee").agg(
-        F.approx_count_distinct(valid, rsd).cast("long").alias("distinct_keys_estimate")
+    sketches = reports.groupBy("licensee").agg(F.hll_sketch_agg(valid, lg_k).alias("_s"))
+    return sketches.select(
+        "licensee", F.hll_sketch_estimate("_s").cast("long").alias("distinct_keys_estimate")
     )
 
 

@@ -169,8 +169,15 @@ def none(v):
     return v
 
 
-def best_match(reports: pd.DataFrame, lookup: pd.DataFrame, catalog: pd.DataFrame) -> dict:
-    """Winner per id, by scanning every candidate of every line."""
+def order(c):
+    """Winner order of a candidate (sim, dist, code, recv, title, dbt, dbw, key)."""
+    sim, dist, code, recv, title, dbt, dbw = c[:7]
+    return (-sim, dist, code is None, code or "", recv, title is None, title or "",
+            dbt is None, dbt or "", dbw is None, dbw or "")
+
+
+def candidates(reports: pd.DataFrame, lookup: pd.DataFrame, catalog: pd.DataFrame) -> dict:
+    """Every candidate of every non-NULL id, pooled over its lines."""
     reports, lookup, catalog = trimmed(reports), trimmed(lookup), trimmed(catalog)
     index: dict[str, set] = {}
     for key, code in zip(lookup["lookup_key"], lookup["database_song_code"]):
@@ -185,30 +192,43 @@ def best_match(reports: pd.DataFrame, lookup: pd.DataFrame, catalog: pd.DataFram
         if none(code) is None:
             continue
         songs.setdefault(code, set()).add((none(title), none(writers)))
-    best: dict = {}
-
-    def order(c):
-        sim, dist, code, recv, title, dbt, dbw = c[:7]
-        return (-sim, dist, code is None, code or "", recv, title is None, title or "",
-                dbt is None, dbt or "", dbw is None, dbw or "")
-
+    out: dict = {}
     for row in reports.itertuples(index=False):
         rid = none(row.unique_input_record_identifier)
         if rid is None:
             continue
         title, writers, recv = none(row.input_title), none(row.input_writers), row.received_at
         key = title_key(title)
-        cands = []
+        cands = out.setdefault(rid, [])
         codes = index.get(key, set()) if key is not None else set()
         for code in codes:
             rows = songs.get(code)
             if not rows:
-                cands.append((writer_score(writers, None), levenshtein(title, None), None, recv, title, None, None, key))
+                cands.append((0, 999, None, recv, title, None, None, key))
             for dbt, dbw in rows or ():
                 cands.append((writer_score(writers, dbw), levenshtein(title, dbt), code, recv, title, dbt, dbw, key))
         if not codes:
             cands.append((0, 999, None, recv, title, None, None, key))
-        top = min(cands, key=order)
-        if rid not in best or order(top) < order(best[rid]):
-            best[rid] = top
-    return best
+    return out
+
+
+def best_match(reports: pd.DataFrame, lookup: pd.DataFrame, catalog: pd.DataFrame) -> dict:
+    """Winner per id, by scanning every candidate of every line."""
+    return {rid: min(c, key=order) for rid, c in candidates(reports, lookup, catalog).items()}
+
+
+def current_lines(reports: pd.DataFrame) -> pd.DataFrame:
+    """One line per non-NULL id: latest arrival, then lowest values, NULLs last."""
+    r = trimmed(reports)
+    r = r[r["unique_input_record_identifier"].map(none).notna()].copy()
+    cols = ["input_title", "input_writers", "input_performers", "licensee", "played_at", "play_count"]
+    keys = []
+    for row in r.itertuples(index=False):
+        k = [-pd.Timestamp(row.received_at).value]
+        for c in cols:
+            v = none(getattr(row, c))
+            k += [v is None, v if v is not None else ""]
+        keys.append(tuple(k))
+    r["_k"] = keys
+    r = r.sort_values("_k", key=lambda s: s.map(lambda t: t), kind="stable")
+    return r.groupby("unique_input_record_identifier", sort=False).head(1).drop(columns="_k")
