@@ -221,7 +221,6 @@ def stream_delivery_sessions(
         lines.withWatermark("received_at", delay)
         .groupBy("licensee", F.session_window("received_at", SESSION_GAP).alias("s"))
         .agg(F.count(F.lit(1)).alias("report_rows"))
-        .where(F.col("licensee").isNull() | (F.col("licensee") != END_OF_INPUT))
         .select(
             "licensee",
             F.col("s.start").alias("session_start"),
@@ -242,4 +241,8 @@ def stream_delivery_sessions(
         )
         marker.write.mode("append").parquet(control)
         run_until_caught_up(writer)
-    return spark.read.parquet(f"{work}/table")
+    # The marker's own session never closes, so it never reaches the table;
+    # a filter inside the stream would be pushed below the watermark and
+    # hide the marker from it.
+    sessions = spark.read.parquet(f"{work}/table")
+    return sessions.where(F.col("licensee").isNull() | (F.col("licensee") != END_OF_INPUT))
