@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuelink.functions import rules, text
-from cuelink.operators.frames import positive_sum, top_n, top_n_per_group
+from cuelink.operators.frames import materialize, positive_sum, top_n, top_n_per_group
 from cuelink.sources.schemas import ID
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -106,13 +106,15 @@ def match_quality_by_licensee(lines: DataFrame) -> DataFrame:
 
 def unidentified_titles_top(lines: DataFrame, n: int = 50) -> DataFrame:
     """Title keys of unmatched current lines, ranked by plays."""
-    unmatched = lines.where(F.col("database_song_code").isNull()).withColumn(
-        "my_lookup_key", text.title_key("input_title")
+    unmatched = lines.where(F.col("database_song_code").isNull())
+    per_title = unmatched.groupBy("input_title").agg(
+        F.count(F.lit(1)).alias("report_ids"), positive_sum("play_count").alias("plays")
     )
+    keyed = materialize(per_title.withColumn("my_lookup_key", text.title_key("input_title")))
     per_key = (
-        unmatched.where(F.col("my_lookup_key").isNotNull() & (F.col("my_lookup_key") != ""))
+        keyed.where(F.col("my_lookup_key").isNotNull() & (F.col("my_lookup_key") != ""))
         .groupBy("my_lookup_key")
-        .agg(F.count(F.lit(1)).alias("report_ids"), positive_sum("play_count").alias("plays"))
+        .agg(F.sum("report_ids").cast("long").alias("report_ids"), F.sum("plays").cast("long").alias("plays"))
     )
     ranked = top_n(
         per_key,

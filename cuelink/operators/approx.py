@@ -22,9 +22,9 @@ def approx_distinct_keys_per_licensee(reports: DataFrame, lg_k: int = 14) -> Dat
     across partitions, so each task ships one small sketch per licensee.
     Licensees whose keys are all NULL or empty still appear, with 0.
     """
-    key = text.title_key("input_title")
-    valid = F.when(key.isNotNull() & (key != ""), key)
-    sketches = reports.groupBy("licensee").agg(F.hll_sketch_agg(valid, lg_k).alias("_s"))
+    keyed = reports.select("licensee", text.title_key("input_title").alias("_k"))
+    valid = F.when(F.col("_k") != "", F.col("_k"))
+    sketches = keyed.groupBy("licensee").agg(F.hll_sketch_agg(valid, lg_k).alias("_s"))
     return sketches.select(
         "licensee", F.hll_sketch_estimate("_s").cast("long").alias("distinct_keys_estimate")
     )

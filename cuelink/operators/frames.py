@@ -110,3 +110,17 @@ def positive_sum(c: Column | str) -> Column:
     """Sum of the positive values, 0 when there are none."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.sum(F.when(c > 0, c)), F.lit(0)).cast("long")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder and continue from the stored rows.
+
+    Filters on expensive computed columns (a title key, say) are otherwise
+    pushed below the computation and evaluate it a second time; above a
+    checkpoint they only read the stored value.  Use it on tables that are
+    small next to their input, such as one row per distinct title.
+    """
+    from cuelink.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -61,7 +61,9 @@ def scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
         "cleaned_writers", text.clean_input_writers("input_writers")
     )
     songs = candidate_songs(lookup, catalog)
-    pairs = rows.join(songs, rows["my_lookup_key"] == songs["lookup_key"], "left")
+    # Null-safe equality: no NOT NULL filter on the key is inferred and pushed
+    # down to run the key rules twice; index keys are never NULL.
+    pairs = rows.join(songs, rows["my_lookup_key"].eqNullSafe(songs["lookup_key"]), "left")
     return pairs.withColumns(
         {
             "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
@@ -113,7 +115,7 @@ def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Da
         }
     )
     songs = candidate_songs(lookup, catalog)
-    pairs = keyed.join(songs, keyed["my_lookup_key"] == songs["lookup_key"], "left").withColumns(
+    pairs = keyed.join(songs, keyed["my_lookup_key"].eqNullSafe(songs["lookup_key"]), "left").withColumns(
         {
             "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
             "distance": text.title_distance("input_title", "database_song_title"),
@@ -182,13 +184,35 @@ def merge_new_lines(previous: DataFrame, reports_new: DataFrame, lookup: DataFra
 
 
 def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The writer score of every candidate pair that has a catalog row."""
-    return (
-        scored_candidates(reports, lookup, catalog)
+    """The writer score of every candidate pair that has a catalog row.
+
+    Only (id, key, writers) matter, so lines are deduplicated to those
+    before the key join, and songs to (key, code, writers) with their
+    tokens; each output pair is scored once.
+    """
+    lines = (
+        keyed_reports(reports.select(ID, "input_title", "input_writers"))
+        .select(ID, "my_lookup_key", "input_writers")
+        .distinct()
+        .withColumn("cleaned_writers", text.clean_input_writers("input_writers"))
+    )
+    songs = (
+        candidate_songs(lookup, catalog)
         .where(F.col("database_song_code").isNotNull())
-        .select(ID, "database_song_code", "input_writers", "database_song_writers", "similarity")
+        .select("lookup_key", "database_song_code", "database_song_writers", "writer_tokens")
         .distinct()
     )
+    # Null-safe equality infers no NOT NULL filter on the key, which would be
+    # pushed down and run the key rules twice; index keys are never NULL.
+    pairs = lines.join(songs, lines["my_lookup_key"].eqNullSafe(songs["lookup_key"]))
+    scored = pairs.select(
+        ID,
+        "database_song_code",
+        "input_writers",
+        "database_song_writers",
+        text.writer_score("cleaned_writers", "writer_tokens").alias("similarity"),
+    )
+    return scored.distinct()
 
 
 def title_distances(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cuelink.functions import text
 from cuelink.operators.blocking import lookup_pairs, repaired_lookup
-from cuelink.operators.frames import asc, desc, pick_first, top_n
+from cuelink.operators.frames import asc, desc, materialize, pick_first, top_n
 from cuelink.sources.schemas import ID, USAGE_REPORTS
 
 REPORT_COLUMNS = tuple(f.name for f in USAGE_REPORTS.fields)
@@ -165,7 +165,7 @@ def catalog_codes_without_key(lookup: DataFrame, catalog: DataFrame) -> DataFram
 def lookup_key_drift(lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """Index keys that differ from the key our rules make from the same code's title."""
     pairs = lookup_pairs(lookup)
-    titles = (
+    titles = materialize(
         catalog.where(F.col("database_song_title").isNotNull())
         .select("database_song_code", "database_song_title")
         .distinct()
@@ -209,14 +209,21 @@ def title_key_collisions(catalog: DataFrame) -> DataFrame:
 
 
 def report_key_counts(reports: DataFrame, require_id: bool) -> DataFrame:
-    """Report lines per title key (NULL keys dropped)."""
+    """Report lines per title key (NULL keys dropped).
+
+    Lines are first counted per distinct title, so the key rules run once
+    per title rather than once per line, and the keyed titles are
+    checkpointed: a filter on the key can then never be pushed back below
+    the count, where it would run the rules on every line a second time.
+    """
     rows = reports.where(F.col(ID).isNotNull()) if require_id else reports
-    return (
-        rows.select(text.title_key("input_title").alias("key"))
-        .where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("report_rows"))
+    per_title = (
+        rows.where(F.col("input_title").isNotNull())
+        .groupBy("input_title")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    keyed = materialize(per_title.withColumn("key", text.title_key("input_title")))
+    return keyed.groupBy("key").agg(F.sum("n").cast("long").alias("report_rows"))
 
 
 def lookup_key_codes(lookup: DataFrame) -> DataFrame:
