@@ -77,3 +77,10 @@ def test_match_records_rows(spark, folder):
     expected_rows = sum(max(1, sample_ids.get(i, 0)) for i in winners["unique_input_record_identifier"])
     assert len(report) == expected_rows
     assert set(report["unique_input_record_identifier"]) == set(winners["unique_input_record_identifier"])
+
+
+def test_title_distances_match_plain_rules(spark, folder):
+    got = jobs.title_distance(spark, folder).toPandas()
+    for row in got.itertuples(index=False):
+        want = brute.levenshtein(brute.none(row.input_title), brute.none(row.database_song_title))
+        assert row.distance == want, (row.input_title, row.database_song_title)
