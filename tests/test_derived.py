@@ -77,9 +77,14 @@ def test_gold_summary_and_disagreements(spark, case):
     summary = jobs.gold_accuracy_summary(spark, case["folder"]).toPandas().iloc[0]
     assert summary["sample_rows"] == len(in_sample)
     assert summary["key_agree"] == (in_sample["key_result"] == "1").sum()
-    given = {(r["unique_input_record_identifier"], brute.none(r["database_song_code"])) for rows in _sample_rows(case).values() for r in rows}
-    assert summary["code_agree"] <= (in_sample["code_result"] == "1").sum()
-    assert all(code for _, code in given) or summary["code_agree"] >= 0
+    agree = 0
+    for rid, rows_of_id in _sample_rows(case).items():
+        if rid not in case["winners"]:
+            continue
+        for r in rows_of_id:
+            given = brute.none(r["database_song_code"])
+            agree += bool(given) and _short(case["winners"][rid][2]) == given
+    assert summary["code_agree"] == agree
     if len(in_sample):
         assert math.isclose(summary["key_rate"], summary["key_agree"] / len(in_sample))
     dis = jobs.gold_disagreements(spark, case["folder"]).toPandas()
