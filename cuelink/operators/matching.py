@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
+from cuelink.operators import skew
 from cuelink.operators.blocking import candidate_songs, keyed_reports
 from cuelink.operators.frames import asc, desc, pick_first, positive_sum, top_n_per_group
 from cuelink.sources.schemas import BEST_MATCH_COLUMNS, ID
@@ -63,7 +64,10 @@ def scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
     songs = candidate_songs(lookup, catalog)
     # Null-safe equality: no NOT NULL filter on the key is inferred and pushed
     # down to run the key rules twice; index keys are never NULL.
-    pairs = rows.join(songs, rows["my_lookup_key"].eqNullSafe(songs["lookup_key"]), "left")
+    hot = _hot_keys(reports, lookup)
+    pairs = skew.salted_key_join(
+        rows, songs, "my_lookup_key", "lookup_key", hot, [ID, "input_title", "received_at"]
+    )
     return pairs.withColumns(
         {
             "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
@@ -72,6 +76,24 @@ def scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
     )
 
 
+# Session setting for salting hot blocking keys: "true", "false" or "auto"
+# (the default), which salts on sessions with at least SALT_MIN_CORES cores.
+# Finding hot keys costs one pass over the distinct titles, which pays off
+# once a hot key's pairs would otherwise keep one of many cores busy alone.
+SALT_HOT_KEYS = "spark.cuelink.saltHotKeys"
+SALT_MIN_CORES = 64
+
+
+def _hot_keys(reports: DataFrame, lookup: DataFrame):
+    spark = reports.sparkSession
+    mode = spark.conf.get(SALT_HOT_KEYS, "auto").lower()
+    if reports.isStreaming or mode == "false":
+        return None
+    if mode == "auto" and spark.sparkContext.defaultParallelism < SALT_MIN_CORES:
+        return None
+    return skew.hot_keys(reports, lookup)
+
+
 def pick_winners(scored: DataFrame) -> DataFrame:
     """One winner per id from scored candidates (or from earlier winners)."""
     return pick_first(scored, [ID], WINNER_ORDER, winner_columns(scored))
@@ -115,7 +137,8 @@ def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Da
         }
     )
     songs = candidate_songs(lookup, catalog)
-    pairs = keyed.join(songs, keyed["my_lookup_key"].eqNullSafe(songs["lookup_key"]), "left").withColumns(
+    hot = _hot_keys(reports, lookup)
+    pairs = skew.salted_key_join(keyed, songs, "my_lookup_key", "lookup_key", hot, list(_PROBE)).withColumns(
         {
             "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
             "distance": text.title_distance("input_title", "database_song_title"),

@@ -84,3 +84,31 @@ def test_title_distances_match_plain_rules(spark, folder):
     for row in got.itertuples(index=False):
         want = brute.levenshtein(brute.none(row.input_title), brute.none(row.database_song_title))
         assert row.distance == want, (row.input_title, row.database_song_title)
+
+
+def test_salting_hot_keys_changes_nothing(spark, folder):
+    from compare import rows
+
+    from cuelink.operators import matching
+
+    results = {}
+    for mode in ("false", "true"):
+        spark.conf.set(matching.SALT_HOT_KEYS, mode)
+        try:
+            results[mode] = [
+                rows(getattr(jobs, name)(spark, folder).toPandas())
+                for name in ("best_match", "writer_score", "title_distance", "ambiguous_matches", "match_margin")
+            ]
+        finally:
+            spark.conf.unset(matching.SALT_HOT_KEYS)
+    assert results["true"] == results["false"]
+
+
+def test_hot_keys_are_found(spark, small):
+    from cuelink.operators import skew
+
+    reports, lookup, _ = jobs.linkage_inputs(spark, small)
+    hot = skew.hot_keys(reports, lookup, partitions=8, min_pairs=1)
+    assert hot is not None
+    keys = {r["_hot_key"]: r["_salts"] for r in hot.collect()}
+    assert len(keys) <= 16 and all(2 <= s <= 8 for s in keys.values())
