@@ -163,3 +163,38 @@ def test_repeated_ids_pool_candidates(spark):
                                     "database_song_code string, database_song_title string, database_song_writers string")
     row = matching.best_match(reports, lookup, catalog).first()
     assert (row.database_song_code, row.input_title, row.similarity) == ("C4", "Tooth Fairy", 10399)
+
+
+def _blank(v):
+    return "" if v is None else v.strip()
+
+
+def test_report_file_reads_back(spark, odd):
+    """The written report, read back as text, holds the returned rows in order."""
+    from cuelink.sources import tables as src
+
+    out = tempfile.mkdtemp(prefix="run-odd-report-") + "/report"
+    returned = linkage.song_match_job(spark, src.delivered_locations(odd), out).collect()
+    back = (
+        spark.read.option("header", True).option("sep", "\t").option("multiLine", True)
+        .csv(out).collect()
+    )
+    assert len(back) == len(returned)
+    for a, b in zip(returned, back):
+        assert [_blank(v) for v in a] == [_blank(v) for v in b]
+
+
+def test_text_input_edge_cases(spark):
+    """Ragged rows, quotes and leading zeros in a delivered text file."""
+    folder = tempfile.mkdtemp(prefix="run-ragged-")
+    path = f"{folder}/reports.tsv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("unique_input_record_identifier\tinput_title\tinput_writers\tinput_performers\n")
+        f.write("007\t  Padded Title  \tAnn Lee\tBand\n")
+        f.write('008\tHe said "hi"\tAnn Lee\n')
+        f.write("009\tToo\tMany\tFields\tHere\n")
+    df = src.load_usage_reports(src.read_table(spark, path))
+    rows = [tuple(r) for r in df.collect()]
+    assert rows[0] == ("007", "Padded Title", "Ann Lee", "Band")
+    assert rows[1][0] == "008" and rows[1][3] is None
+    assert rows[2] == ("009", "Too", "Many", "Fields")
