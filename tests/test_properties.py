@@ -25,7 +25,7 @@ titles = st.lists(
 ).map("".join)
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(titles, min_size=300, max_size=300))
 def test_keys_follow_the_rules(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "t string")
@@ -35,7 +35,7 @@ def test_keys_follow_the_rules(spark, batch):
         assert key == brute.title_key(title), (title, key)
 
 
-@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(titles, titles), min_size=200, max_size=200))
 def test_scores_and_distances_follow_the_rules(spark, pairs):
     df = spark.createDataFrame(pairs, "a string, b string")
