@@ -1,7 +1,8 @@
 """Play analytics over matched report lines, and catalog indexes.
 
 Each report id contributes its current line (see
-:func:`cuelink.operators.quality.current_lines`) and its best-match song.
+:func:`cuelink.operators.quality.current_lines`) and its best-match song,
+both chosen in one aggregate by :func:`current_lines_with_match`.
 Totals are two-phase aggregates; rankings keep only their top rows per
 group before any shuffle.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuelink.functions import rules, text
-from cuelink.operators.frames import materialize, positive_sum, top_n, top_n_per_group
+from cuelink.operators.frames import first_of, materialize, positive_sum, top_n, top_n_per_group
 from cuelink.sources.schemas import ID
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -30,12 +31,28 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), _MICROS_PER_DAY).cast("int"))
 
 
-def matched_lines(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Current lines beside their id's song, similarity and key (NULL song kept)."""
-    w = winners.select(
-        F.col(ID).alias("_wid"), "database_song_code", "similarity", F.col("my_lookup_key").alias("_win_key")
+def current_lines_with_match(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every id's current line beside its best-match song, similarity and key.
+
+    Both choices are arg-min aggregates over the same scored lines, so one
+    two-phase aggregate by id computes them together: one shuffle, no join.
+    """
+    from cuelink.operators import matching
+    from cuelink.operators.quality import CURRENT_LINE_ORDER, REPORT_COLUMNS
+
+    carry = tuple(c for c in REPORT_COLUMNS if c not in (ID, "input_title", "input_writers", "received_at"))
+    scored = matching.line_bests(reports, lookup, catalog, carry=carry)
+    per_id = scored.groupBy(ID).agg(
+        first_of(scored, matching.WINNER_ORDER, ["database_song_code", "similarity", "my_lookup_key"]).alias("_w"),
+        first_of(scored, CURRENT_LINE_ORDER, [c for c in REPORT_COLUMNS if c != ID]).alias("_c"),
+    )
+    return per_id.select(
+        ID,
+        *[F.col(f"_c.{c}").alias(c) for c in REPORT_COLUMNS if c != ID],
+        F.col("_w.database_song_code").alias("database_song_code"),
+        F.col("_w.similarity").alias("similarity"),
+        F.col("_w.my_lookup_key").alias("_win_key"),
     )
-    return current.join(w, current[ID] == w["_wid"], "left").drop("_wid")
 
 
 def matched_plays_by_song(lines: DataFrame) -> DataFrame:

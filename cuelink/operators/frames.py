@@ -73,8 +73,7 @@ def pick_first(
     never depends on partitioning.  ``extra`` aggregates (aliased) are
     computed in the same pass and kept beside the chosen row.
     """
-    payload = [F.col(f"`{c}`").alias(c) for c in keep]
-    best = F.min(F.struct(*_sort_terms(df, order), *payload)).alias("_best")
+    best = first_of(df, order, keep).alias("_best")
     grouped = df.groupBy(*by).agg(best, *extra)
     extra_names = [c for c in grouped.columns if c not in (*by, "_best")]
     return grouped.select(
@@ -82,6 +81,12 @@ def pick_first(
     )
 
 
+def first_of(df: DataFrame, order: Sequence[By], keep: Sequence[str]) -> Column:
+    """Aggregate: the ``keep`` values of the first row by ``order``, as a struct."""
+    payload = [F.col(f"`{c}`").alias(c) for c in keep]
+    return F.min(F.struct(*_sort_terms(df, order), *payload))
+
+
 def top_n_per_group(
     df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank"
 ) -> DataFrame:

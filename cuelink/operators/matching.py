@@ -147,7 +147,9 @@ def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Da
     return pick_first(pairs, ["my_lookup_key", *_PROBE], PROBE_ORDER, list(_PROBE_KEEP))
 
 
-def line_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+def line_bests(
+    reports: DataFrame, lookup: DataFrame, catalog: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every report line (non-NULL id) with its best candidate song.
 
     Lines meet their pair's best candidate in an equi-join on (title,
@@ -155,7 +157,7 @@ def line_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Dat
     split by adaptive execution, and the result needs one more shuffle, by
     id, to pick winners.
     """
-    cols = [ID, "input_title", "input_writers", "received_at"]
+    cols = [ID, "input_title", "input_writers", "received_at", *carry]
     if POSITION in reports.columns:
         cols.append(POSITION)
     lines = reports.where(F.col(ID).isNotNull()).select(*cols)

@@ -254,8 +254,7 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def matched_current_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every id's current line beside its best-match song and similarity."""
-    reports, lookup, catalog = linkage_inputs(spark, root)
-    return analytics.matched_lines(quality.current_lines(reports), matching.winners(reports, lookup, catalog))
+    return analytics.current_lines_with_match(*linkage_inputs(spark, root))
 
 
 def unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
