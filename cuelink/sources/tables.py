@@ -97,13 +97,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast the schema's columns to their types; extra columns pass through.
 
     Text read without inference carries timestamps and numbers as strings;
-    Parquet already has the types, so the casts vanish from the plan.
+    a value that does not parse becomes NULL (for validation to set aside)
+    instead of failing the job.  Parquet already has the types, so the
+    casts vanish from the plan.
     """
     cols = []
     wanted = {f.name: f.dataType for f in schema.fields}
     for name in df.columns:
         if name in wanted and df.schema[name].dataType != wanted[name]:
-            cols.append(F.col(name).cast(wanted[name]).alias(name))
+            cols.append(F.col(name).try_cast(wanted[name]).alias(name))
         else:
             cols.append(F.col(f"`{name}`"))
     return df.select(*cols)

@@ -14,7 +14,8 @@ from cuelink.sources import tables as src
 
 T0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 
-# Ids are out of order on purpose: rows must come back in input order.
+# Made-up report lines, index and catalog for the test.  Ids are out of
+# order on purpose: rows must come back in input order.
 INPUT = [
     ("r9", "Singing Om", "John Smith,Robinson James"),
     ("r2", "Tooth Fairy", "Ann Lee"),
@@ -186,6 +187,7 @@ def test_report_file_reads_back(spark, odd):
 
 def test_text_input_edge_cases(spark):
     """Ragged rows, quotes and leading zeros in a delivered text file."""
+    # Made-up lines, deliberately malformed for the test.
     folder = tempfile.mkdtemp(prefix="run-ragged-")
     path = f"{folder}/reports.tsv"
     with open(path, "w", encoding="utf-8") as f:
@@ -193,8 +195,13 @@ def test_text_input_edge_cases(spark):
         f.write("007\t  Padded Title  \tAnn Lee\tBand\n")
         f.write('008\tHe said "hi"\tAnn Lee\n')
         f.write("009\tToo\tMany\tFields\tHere\n")
+        f.write("010\tBad Time\tAnn Lee\tBand\n")
     df = src.load_usage_reports(src.read_table(spark, path))
     rows = [tuple(r) for r in df.collect()]
     assert rows[0] == ("007", "Padded Title", "Ann Lee", "Band")
     assert rows[1][0] == "008" and rows[1][3] is None
     assert rows[2] == ("009", "Too", "Many", "Fields")
+    typed = src.load_usage_reports(
+        src.read_table(spark, path).withColumn("played_at", src.F.lit("not a time"))
+    )
+    assert typed.where("played_at IS NULL").count() == 4
