@@ -121,6 +121,23 @@ def match_quality_by_licensee(lines: DataFrame) -> DataFrame:
     return agg.withColumn("match_rate", (F.col("matched") / F.col("report_ids")).cast("double"))
 
 
+def match_rate_by_month(lines: DataFrame) -> DataFrame:
+    """Per UTC month of play: ids, matched ids, matches on a writer hit, match rate.
+
+    Lines without a play time have no month and are left out.  A falling
+    rate points at catalog gaps or at senders whose data got worse.
+    """
+    dated = lines.where(F.col("played_at").isNotNull()).withColumn(
+        "month", F.trunc(utc_date("played_at"), "month")
+    )
+    agg = dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("report_ids"),
+        F.count("database_song_code").alias("matched"),
+        F.count(F.when(F.col("similarity") >= rules.WRITER_HIT_POINTS, 1)).alias("writer_hits"),
+    )
+    return agg.withColumn("match_rate", (F.col("matched") / F.col("report_ids")).cast("double"))
+
+
 def unidentified_titles_top(lines: DataFrame, n: int = 50) -> DataFrame:
     """Title keys of unmatched current lines, ranked by plays."""
     unmatched = lines.where(F.col("database_song_code").isNull())

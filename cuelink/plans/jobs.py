@@ -278,6 +278,10 @@ def match_quality_by_licensee(spark: SparkSession, root: str) -> DataFrame:
     return analytics.match_quality_by_licensee(matched_current_lines(spark, root))
 
 
+def match_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.match_rate_by_month(matched_current_lines(spark, root))
+
+
 def unidentified_titles_top(spark: SparkSession, root: str) -> DataFrame:
     return analytics.unidentified_titles_top(matched_current_lines(spark, root))
 

@@ -133,6 +133,20 @@ def test_matched_plays_and_quality(spark, case):
         )
 
 
+def test_match_rate_by_month(spark, case):
+    cur = case["current"]
+    dated = cur[cur["played_at"].notna()].copy()
+    dated["month"] = dated["played_at"].map(lambda t: pd.Timestamp(t).date().replace(day=1))
+    got = _by(jobs.match_rate_by_month(spark, case["folder"]).toPandas(), "month")
+    assert set(got) == set(dated["month"])
+    for month, g in dated.groupby("month"):
+        row = got[month]
+        assert (row["report_ids"], row["matched"], row["writer_hits"]) == (
+            len(g), g["code"].notna().sum(), (g["similarity"] >= 10000).sum()
+        )
+        assert math.isclose(row["match_rate"], g["code"].notna().sum() / len(g))
+
+
 def test_plays_rollup(spark, case):
     got = jobs.plays_rollup(spark, case["folder"]).toPandas()
     cur = case["current"]
