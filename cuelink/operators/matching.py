@@ -229,7 +229,10 @@ def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
     )
     # Null-safe equality infers no NOT NULL filter on the key, which would be
     # pushed down and run the key rules twice; index keys are never NULL.
-    pairs = lines.join(songs, lines["my_lookup_key"].eqNullSafe(songs["lookup_key"]))
+    hot = _hot_keys(reports, lookup)
+    pairs = skew.salted_key_join(
+        lines, songs, "my_lookup_key", "lookup_key", hot, [ID, "input_writers"], how="inner"
+    )
     scored = pairs.select(
         ID,
         "database_song_code",
