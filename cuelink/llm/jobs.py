@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuelink.llm import decontamination, quality_rules, sharding, toxicity
+from cuelink.llm import decontamination, minhash_dedup, quality_rules, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of similar documents; the one with the least id is kept."""
+    return minhash_dedup.similar_documents(table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
