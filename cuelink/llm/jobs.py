@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuelink.llm import decontamination, minhash_dedup, quality_rules, sharding, toxicity
+from cuelink.llm import decontamination, minhash_dedup, quality_rules, segmentation, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +57,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return minhash_dedup.similar_documents(table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """The SentencePiece model file at ``path``; by default the one in the folder TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def segment_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    return segmentation.sample_segmentations(table(spark, folder, "documents"), piece_model(), k=2)
