@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuelink.llm import decontamination, minhash_dedup, quality_rules, segmentation, sharding, toxicity
+from cuelink.llm import (
+    decontamination, line_dedup, minhash_dedup, passage_dedup, quality_rules, segmentation, sharding, substring_dedup, toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +70,19 @@ def piece_model(path: str | None = None) -> bytes:
 def segment_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     return segmentation.sample_segmentations(table(spark, folder, "documents"), piece_model(), k=2)
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat, or nearly repeat, an earlier one."""
+    found = line_dedup.without_repeated_lines(table(spark, folder, "documents"))
+    return found.select("row.doc_id", "text", "n_lines", "n_removed")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in 50-word passages of earlier documents, and what is left."""
+    return passage_dedup.without_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in 100-byte strings that start earlier, and what is left."""
+    return substring_dedup.without_repeated_strings(table(spark, folder, "documents")).drop("kept")

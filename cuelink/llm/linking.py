@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 from cuelink.llm.texts import stored
 from cuelink.operators.graph import connected_components
 
-FINGERPRINT_LONGS = 8
 
-
-def distance(a: Column, b: Column) -> Column:
-    """How many bits of two fingerprints differ."""
-    bits = [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(FINGERPRINT_LONGS)]
+def distance(a: Column, b: Column, longs: int) -> Column:
+    """How many bits of two fingerprints of so many longs differ."""
+    bits = [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(longs)]
     return sum(bits[1:], bits[0])
 
 
 def linked_groups(
-    items: DataFrame, max_distance: int, verified: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+    items: DataFrame,
+    max_distance: int,
+    verified: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
+    longs: int,
 ) -> DataFrame:
     """(node, component): the least node each linked node can reach; nodes without links are left out.
 
-    ``items`` has node (long), fingerprint (8 longs) and buckets (longs), one
+    ``items`` has node (long), fingerprint (``longs`` longs) and buckets (longs), one
     row per node.  ``verified`` gets the nodes that share a bucket and returns
     the exact comparison, a function that keeps the true ones of pairs (a, b).
     """
@@ -46,7 +47,7 @@ def linked_groups(
         members.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
         .join(prints.select(F.col("node").alias("a"), F.col("fingerprint").alias("fa")), "a")
         .join(prints.select(F.col("node").alias("b"), F.col("fingerprint").alias("fb")), "b")
-        .where(distance(F.col("fa"), F.col("fb")) <= max_distance).select("a", "b")
+        .where(distance(F.col("fa"), F.col("fb"), longs) <= max_distance).select("a", "b")
     )
     edges = stored(true_pairs(first))
     groups = _components(edges)
@@ -62,7 +63,7 @@ def linked_groups(
     right = mixed.select(
         "bucket", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("fingerprint").alias("fb"))
     second = left.join(right, "bucket").where(
-        (F.col("ca") != F.col("cb")) & (distance(F.col("fa"), F.col("fb")) <= max_distance)
+        (F.col("ca") != F.col("cb")) & (distance(F.col("fa"), F.col("fb"), longs) <= max_distance)
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(true_pairs(second))
     return _components(edges.unionByName(more)) if more.take(1) else groups

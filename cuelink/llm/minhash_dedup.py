@@ -129,7 +129,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
         return true_pairs
 
-    groups = linked_groups(items, MAX_DIFFERING_BITS, verified)
+    groups = linked_groups(items, MAX_DIFFERING_BITS, verified, SKETCH_BITS // 64)
     labelled = items.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(least, "component").select("node", "component_id")

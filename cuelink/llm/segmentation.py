@@ -30,7 +30,8 @@ from cuelink.llm.texts import keyed, mixed, raw_texts, text_slices
 SPACE = "▁"
 OWN_SPACE = "\udc81"  # stands for the space mark where the text itself holds it
 UNITS = re.compile(f"{SPACE}?[^{SPACE}\n]{{1,64}}|{SPACE}|\n")
-MAX_EDGES = 2_000_000  # lattice edges kept for reuse, about 60 MB
+MAX_EDGES = 2_000_000  # lattice edges kept for reuse, about 50 MB
+LETTER_BITS = 21
 TILT = 30.0  # per character; cancels out, keeps products within floating range
 
 
@@ -43,8 +44,12 @@ class Vocabulary:
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes_of: list[bytes] = []
         self.byte_ids: dict[int, int] = {}
-        self.trie: dict = {}
-        for i in range(loaded.get_piece_size()):
+        size = loaded.get_piece_size()
+        # The trie of all pieces: (state, letter) keys in order, the state each
+        # leads to, and per state the piece that ends there and its weight.
+        moves: dict[tuple[int, int], int] = {}
+        ends: dict[int, tuple[int, float]] = {}
+        for i in range(size):
             piece = loaded.id_to_piece(i)
             if loaded.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
@@ -52,12 +57,19 @@ class Vocabulary:
             elif loaded.is_control(i) or loaded.is_unknown(i):
                 self.bytes_of.append(b"")
             else:
-                node = self.trie
+                state = 0
                 for letter in piece:
-                    node = node.setdefault(letter, {})
-                node[0] = (i, TILT ** len(piece) / (i + 10))
+                    state = moves.setdefault((state, ord(letter)), len(moves) + 1)
+                ends[state] = (i, TILT ** len(piece) / (i + 10))
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
-        self.rare = TILT / (loaded.get_piece_size() * 10)
+        self.rare = TILT / (size * 10)
+        self.keys = np.array([state << LETTER_BITS | letter for state, letter in moves], np.int64)
+        order = np.argsort(self.keys)
+        self.keys, self.next = self.keys[order], np.array(list(moves.values()), np.int64)[order]
+        self.piece_at = np.full(len(moves) + 1, -1, np.int64)
+        self.weight_at = np.zeros(len(moves) + 1)
+        for state, (i, weight) in ends.items():
+            self.piece_at[state], self.weight_at[state] = i, weight
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a segmentation; the space put before every text is taken off again."""
@@ -83,59 +95,78 @@ class Lattices:
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
-        self.nodes = 0
-        self.new: tuple[list, ...] = ([], [], [], [])
         self.upto, self.share = np.zeros(0), np.zeros(0)
-        self.target, self.piece = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.is_end = np.zeros(0, bool)
-        self.ends: list[int] = []
-
-    def add(self, unit: str) -> int:
-        """The start node of the unit's lattice."""
-        size, root, rare = len(unit), self.vocabulary.trie, self.vocabulary.rare
-        mass = [0.0] * size + [1.0]
-        edges: list = [None] * size
-        for i in range(size - 1, -1, -1):
-            node, found, total = root, [], 0.0
-            for j in range(i, size):
-                node = node.get(unit[j])
-                if node is None:
-                    break
-                if 0 in node:
-                    piece, weight = node[0]
-                    weight *= mass[j + 1]
-                    total += weight
-                    found.append((weight, piece, j + 1))
-            if not found or found[0][2] != i + 1:
-                weight = rare * mass[i + 1]
-                total += weight
-                found.append((weight, -1 - ord(unit[i]), i + 1))
-            mass[i], edges[i] = total, found
-        base = self.start[unit] = self.nodes
-        upto, share, target, piece = self.new
-        for i, found in enumerate(edges):
-            passed, total = float(base + i), mass[i]
-            for weight, p, j in found:
-                weight /= total
-                passed += weight
-                upto.append(passed)
-                share.append(weight)
-                target.append(base + j)
-                piece.append(p)
-            upto[-1] = base + i + 1.0
-        self.nodes += size + 1
-        self.ends.append(base + size)
-        return base
-
-    def settle(self) -> None:
-        """Append the units added since the last call to the arrays."""
-        upto, share, target, piece = self.new
-        self.upto, self.share = np.append(self.upto, upto), np.append(self.share, share)
-        self.target = np.append(self.target, np.array(target, np.int64))
-        self.piece = np.append(self.piece, np.array(piece, np.int64))
-        self.is_end = np.append(self.is_end, np.zeros(self.nodes - len(self.is_end), bool))
-        self.is_end[self.ends] = True
-        self.new, self.ends = ([], [], [], []), []
+        self.target, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.is_end, self.longest = np.zeros(0, bool), np.zeros(0, np.int32)
+
+    def add(self, units: list[str]) -> None:
+        """Build the lattices of new, distinct units."""
+        if not units:
+            return
+        letters = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.array([len(u) for u in units])
+        after = np.repeat(np.cumsum(sizes), sizes)
+        start, length, piece, weight = self._edges(letters, after)
+        # A unit of n letters has n + 1 nodes.
+        shift = np.repeat(np.arange(len(units)), sizes)
+        node = start + shift[start]
+        mass = np.zeros(len(letters) + len(units))
+        mass[np.cumsum(sizes + 1) - 1] = 1.0
+        first = np.flatnonzero(np.diff(start, prepend=-1))
+        share = self._masses(mass, node, node + length, weight, after[start] - start)
+        passed = np.cumsum(share)
+        passed -= np.repeat(passed[first] - share[first], np.diff(first, append=len(start)))
+        passed[np.append(first[1:], len(start)) - 1] = 1.0
+        base = len(self.is_end)
+        self.start.update(zip(units, (base + np.cumsum(sizes + 1) - sizes - 1).tolist()))
+        longest = np.zeros(len(mass), np.int32)
+        longest[node[first]] = len(self.upto) + first
+        self.longest = np.append(self.longest, longest)
+        self.upto = np.append(self.upto, base + node + passed)
+        self.share = np.append(self.share, share)
+        self.target = np.append(self.target, (base + node + length).astype(np.int32))
+        self.piece = np.append(self.piece, piece.astype(np.int32))
+        is_end = np.zeros(len(mass), bool)
+        is_end[np.cumsum(sizes + 1) - 1] = True
+        self.is_end = np.append(self.is_end, is_end)
+
+    def _edges(self, letters: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(start, length, piece, weight) of every piece in the units, by start, longest first; a letter without one gets a spelled edge."""
+        v = self.vocabulary
+        at, state = np.arange(len(letters)), np.zeros(len(letters), np.int64)
+        found, depth = [], 0
+        while len(at):
+            key = state << LETTER_BITS | letters[at + depth]
+            move = np.minimum(np.searchsorted(v.keys, key), len(v.keys) - 1)
+            hit = v.keys[move] == key
+            at, state, depth = at[hit], v.next[move[hit]], depth + 1
+            whole = v.piece_at[state] >= 0
+            found.append((at[whole], np.full(whole.sum(), depth), v.piece_at[state[whole]], v.weight_at[state[whole]]))
+            if depth == 1:
+                bare = np.ones(len(letters), bool)
+                bare[at[whole]] = False
+                bare = np.flatnonzero(bare)
+                found.append((bare, np.ones(len(bare), np.int64), -1 - letters[bare], np.full(len(bare), v.rare)))
+            inside = at + depth < after[at]
+            at, state = at[inside], state[inside]
+        start, length, piece, weight = (np.concatenate(c) for c in zip(*found[::-1]))
+        order = np.argsort(start, kind="stable")
+        return start[order], length[order], piece[order], weight[order]
+
+    @staticmethod
+    def _masses(mass: np.ndarray, node: np.ndarray, target: np.ndarray, weight: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Each edge's share of its node's mass, from the units' last letters backwards."""
+        order = np.argsort(left.astype(np.int16), kind="stable")
+        bounds = np.searchsorted(left[order], np.arange(1, left.max() + 2))
+        share = np.empty(len(node))
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            edges = order[low:high]
+            here = node[edges]
+            ways = weight[edges] * mass[target[edges]]
+            begin = np.flatnonzero(np.diff(here, prepend=-1))
+            mass[here[begin]] = np.add.reduceat(ways, begin)
+            share[edges] = ways / mass[here]
+        return share
 
     def walk(self, starts: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path from each start node: all edges in order, and where each path begins."""
@@ -143,7 +174,9 @@ class Lattices:
         steps, lengths = [], np.zeros(len(starts), np.int64)
         while len(active):
             draw = _uniform(seeds[active] + np.uint64(len(steps)))
-            edge = np.searchsorted(self.upto, node + draw, "right")
+            edge = self.longest[node].astype(np.int64)
+            other = np.flatnonzero(draw >= self.share[edge])
+            edge[other] = np.searchsorted(self.upto, node[other] + draw[other], "right")
             steps.append((active, edge))
             lengths[active] += 1
             node = self.target[edge]
@@ -255,18 +288,16 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2) -> DataFrame
             if len(lattices.upto) > MAX_EDGES:
                 lattices.clear()
             texts = [t.decode() for t in raw_texts(batch)]
-            starts, bounds = [], [0]
-            known, add = lattices.start, lattices.add
+            units, bounds = [], [0]
             for text in texts:
                 marked = (SPACE + text.replace(SPACE, OWN_SPACE).replace(" ", SPACE)) if text else ""
-                for unit in UNITS.findall(marked):
-                    at = known.get(unit)
-                    starts.append(add(unit) if at is None else at)
-                bounds.append(len(starts))
-            lattices.settle()
+                units += UNITS.findall(marked)
+                bounds.append(len(units))
+            known = lattices.start
+            lattices.add([u for u in dict.fromkeys(units) if u not in known])
             ids = batch.column("doc_id").to_pylist()
             seeds = mixed(np.array([(i or 0) & (1 << 64) - 1 for i in ids], np.uint64) ^ batch.column("text_key").to_numpy().view(np.uint64))
-            nodes = np.array(starts, np.int64)
+            nodes = np.array([known[u] for u in units], np.int64)
             by_unit = np.repeat(seeds, np.diff(bounds)) + np.arange(len(nodes), dtype=np.uint64) * np.uint64(1 << 20)
             by_unit -= np.repeat(np.array(bounds[:-1], np.uint64), np.diff(bounds)) * np.uint64(1 << 20)
             rounds = [lattices.walk(nodes, mixed(by_unit + np.uint64(r << 10))) for r in range(k)]
