@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuelink.llm import (
-    decontamination, line_dedup, minhash_dedup, passage_dedup, quality_rules, segmentation, sharding, substring_dedup, toxicity,
+    decontamination, hidden_markov, line_dedup, minhash_dedup, passage_dedup, quality_rules, segmentation, sharding,
+    substring_dedup, toxicity,
 )
 
 
@@ -86,3 +87,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of every document lie in 100-byte strings that start earlier, and what is left."""
     return substring_dedup.without_repeated_strings(table(spark, folder, "documents")).drop("kept")
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return hidden_markov.score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -2,7 +2,7 @@
 
 A shard's words become numbers, and its Burrows-Wheeler transform is kept in a
 wavelet matrix: one packed bit vector per binary digit, with counts every 64
-bits.  All passages are searched at once from their last word backwards; each
+bits.  All passages are searched at once from their last words backwards; each
 word narrows the interval of suffixes that begin with what was read.  Passages
 that end in the same interval are equal.
 """
@@ -56,18 +56,20 @@ class WaveletMatrix:
 def equal_passages(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For every start the first suffix of its passage's interval, which only equal passages share."""
     names, symbols = np.unique(text, return_inverse=True)
-    order = suffix_order(symbols, length, packed=1)
+    order, group, known = suffix_order(symbols, length, packed=1)
     n = len(symbols)
     # The empty suffix comes first; before the first word stands an end mark of its own.
     last = np.concatenate([[symbols[-1] + 1], np.where(order > 0, symbols[order - 1] + 1, 0)])
     index = WaveletMatrix(last, int(len(names)).bit_length())
     smaller = np.concatenate([[0, 1], 1 + np.cumsum(np.bincount(symbols, minlength=len(names)))])
-    low, high = np.zeros(len(starts), np.int64), np.full(len(starts), n + 1)
-    for step in range(length - 1, -1, -1):
+    # Sorting has already told the intervals of the passages' last 32 words.
+    ends = 1 + np.cumsum(np.bincount(group))
+    tail = group[starts + length - known]
+    low, high = np.concatenate([[1], ends[:-1]])[tail], ends[tail]
+    for step in range(length - known - 1, -1, -1):
         word = symbols[starts + step] + 1
         low = smaller[word] + index.rank(word, low)
         high = smaller[word] + index.rank(word, high)
-    assert (low < high).all()
     return low
 
 

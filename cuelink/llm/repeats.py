@@ -195,8 +195,12 @@ def removed_flags(size: int, lows: list[int] | None, highs: list[int] | None) ->
     return np.cumsum(change[:-1]) > 0
 
 
-def suffix_order(units: np.ndarray, depth: int, packed: int) -> np.ndarray:
-    """Suffixes by their first ``depth`` units at least; the first ``packed`` units are compared as one number.
+def suffix_order(units: np.ndarray, depth: int, packed: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(order, group, width): suffixes by their first ``depth`` units at least.
+
+    ``group`` numbers the suffixes, in order, by their first ``width`` units,
+    as known before the last doubling.  The first ``packed`` units are compared
+    as one number.
 
     Positions past the end count as less than any unit.
     """
@@ -208,12 +212,13 @@ def suffix_order(units: np.ndarray, depth: int, packed: int) -> np.ndarray:
         for k in range(packed):
             rank = rank << np.uint64(64 // packed) | padded[k : k + n]
     rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
-    width = packed
+    width, group = packed, rank
     while width < depth:
+        group = rank
         after = np.concatenate([rank[width:], np.zeros(min(width, n), np.uint64)])[:n]
         key = rank << np.uint64(32) | after
         order = np.argsort(key, kind="stable")
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0).astype(np.uint64) + np.uint64(1)
         width *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(rank, kind="stable"), group.astype(np.int64) - 1, width // 2

@@ -28,7 +28,7 @@ def _bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def equal_strings(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For every start the number of its group: starts of one group begin the same ``length`` bytes."""
-    order = suffix_order(text, length, packed=7)
+    order, _, _ = suffix_order(text, length, packed=7)
     n = len(text)
     place = np.empty(n + 1, np.int64)
     place[order] = np.arange(n)
