@@ -114,7 +114,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     signed = stored(signatures(docs))
     one = signed.where(F.col("node").isNotNull()).groupBy("node").agg(
-        F.min_by(F.struct("doc_id", "text_key", "fingerprint", "buckets"), F.struct("doc_id", "text_key")).alias("r")
+        F.min_by(
+            F.struct("doc_id", "text_key", "fingerprint", "buckets"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+        ).alias("r")
     )
     items = stored(one.select("node", "r.*"))
 

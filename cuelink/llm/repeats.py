@@ -124,7 +124,12 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
         n_passages = np.maximum(0, sizes - p.length + 1)
         which = np.repeat(np.arange(len(rows)), n_passages)
         inner = np.arange(len(which)) - np.repeat(np.cumsum(n_passages) - n_passages, n_passages)
-        number = p.classes(np.concatenate(texts), begin[which] + inner)
+        joined = np.concatenate(texts)
+        # Each passage is looked up under its least run alone, not under every anchor inside it.
+        least = _slide(window_hashes(joined.astype(np.uint64) + np.uint64(1), p.gram), p.length - p.gram + 1, np.minimum)
+        own = np.flatnonzero(least[begin[which] + inner].view(np.int64) == np.array([r[0] for r in rows], np.int64)[which])
+        which, inner = which[own], inner[own]
+        number = p.classes(joined, begin[which] + inner)
         doc = np.array([r[3] for r in rows], np.int64)[which]
         start = np.array([r[4] for r in rows], np.int64)[which] + inner
         order = np.lexsort((start, doc, number))
@@ -133,7 +138,7 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
         owner[order] = np.repeat(order[first], np.diff(first, append=len(order)))
         first_doc, first_start = doc[owner], start[owner]
         new = np.flatnonzero(
-            (np.diff(which, prepend=-1) != 0) | (np.diff(first_doc, prepend=-1) != 0) | (np.diff(first_start, prepend=-2) != 1)
+            (np.diff(which, prepend=-1) != 0) | (np.diff(inner, prepend=-2) != 1) | (np.diff(first_doc, prepend=-1) != 0) | (np.diff(first_start, prepend=-2) != 1)
         )
         last = np.append(new[1:], len(which)) - 1
         runs: list[list] = [[] for _ in rows]
