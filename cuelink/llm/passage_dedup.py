@@ -54,7 +54,7 @@ class WaveletMatrix:
 
 
 def equal_passages(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For every start the first suffix of its passage's interval, which only equal passages share."""
+    """For every start a number that only equal passages share: where their interval of suffixes begins."""
     names, symbols = np.unique(text, return_inverse=True)
     order, group, known = suffix_order(symbols, length, packed=1)
     n = len(symbols)
@@ -64,13 +64,20 @@ def equal_passages(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -
     smaller = np.concatenate([[0, 1], 1 + np.cumsum(np.bincount(symbols, minlength=len(names)))])
     # Sorting has already told the intervals of the passages' last 32 words.
     ends = 1 + np.cumsum(np.bincount(group))
-    tail = group[starts + length - known]
-    low, high = np.concatenate([[1], ends[:-1]])[tail], ends[tail]
+    low, high = np.concatenate([[1], ends[:-1]]), ends
+    # Passages with one interval and one next word go on together; one that is
+    # alone in its interval has no equal and needs no further search.
+    found = n + 1 + np.arange(len(starts))
+    live, state = np.arange(len(starts)), group[starts + length - known]
     for step in range(length - known - 1, -1, -1):
-        word = symbols[starts + step] + 1
-        low = smaller[word] + index.rank(word, low)
-        high = smaller[word] + index.rank(word, high)
-    return low
+        more = high[state] - low[state] > 1
+        live, state = live[more], state[more]
+        pairs, state = np.unique(state * (len(names) + 1) + symbols[starts[live] + step], return_inverse=True)
+        before, word = pairs // (len(names) + 1), pairs % (len(names) + 1) + 1
+        low = smaller[word] + index.rank(word, low[before])
+        high = smaller[word] + index.rank(word, high[before])
+    found[live] = low[state]
+    return found
 
 
 PASSAGES = Passages(LENGTH, 10, _words, equal_passages, within_document=False)

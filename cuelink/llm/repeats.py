@@ -164,7 +164,9 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
 
     one = cuts.groupBy("anchor", "cut_key").agg(F.min(F.struct("doc_id", "start", "cut")).alias("f")).select(
         "anchor", "f.cut", "cut_key", "f.doc_id", "f.start")
-    return one.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    # An explicit number keeps small partitions apart: the search costs far more than its input's size suggests.
+    tasks = int(cuts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return one.repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInArrow(
         shards, "anchor bigint, cut_key bigint, runs array<struct<low:int,high:int,doc:bigint,at:int>>")
 
 
