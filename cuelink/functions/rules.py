@@ -95,7 +95,7 @@ KEY_DROP_PATTERN = r"[^a-zA-Z0-9&]"
 KEY_MAX_LENGTH = 25
 
 # Characters the Java String.trim of the key rules strips at both ends.
-JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JAVA_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # The title index stored some letter pairs as digits.  Repair, in this order.
 LOOKUP_CODE_REPAIRS: tuple[tuple[str, str], ...] = (

@@ -76,7 +76,7 @@ def block_candidates(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     keyed = keyed_reports(reports).select(ID, "my_lookup_key").distinct()
     pairs = lookup_pairs(lookup)
     joined = keyed.join(pairs, keyed["my_lookup_key"] == pairs["lookup_key"], "left")
-    return joined.select(ID, "my_lookup_key", "lookup_song_code").distinct()
+    return joined.select(ID, "my_lookup_key", "lookup_song_code")
 
 
 def attach_catalog(candidates: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ stored as a table in the shared folder so the plan never grows with the rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFram
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, work: str | None = None, max_rounds: int = 200
+    nodes: DataFrame, edges: DataFrame, work: str | None = None
 ) -> DataFrame:
     """Label every node with the least node of its component.
 
@@ -50,7 +52,7 @@ def connected_components(
     labels = store_table(
         nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), f"{work}/round=0"
     )
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         offered = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )

@@ -138,7 +138,7 @@ def learn_score_weights(
     shown rescaled so that a hit is worth as much as in the fixed scheme.
     """
     spark = reports.sparkSession
-    scored = candidate_features(matching.scored_candidates(reports, lookup, catalog))
+    scored = candidate_features(matching.scored_candidates(evaluation.sampled(reports, sample), lookup, catalog))
     gold = sample.where(
         F.col("database_song_code_matched400").isNotNull() & (F.col("database_song_code_matched400") != "")
     ).select(

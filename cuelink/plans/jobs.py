@@ -160,12 +160,19 @@ def gold_agreement_flags(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.gold_agreement_flags(*_winners_and_sample(spark, root))
 
 
+def _sampled_winners_and_sample(spark: SparkSession, root: str):
+    """Winners of the sample's ids alone: the rest of the reports is never linked."""
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    sample = load(spark, root, "matched_sample")
+    return matching.winners(evaluation.sampled(reports, sample), lookup, catalog), sample
+
+
 def gold_accuracy_summary(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.gold_accuracy_summary(*_winners_and_sample(spark, root))
+    return evaluation.gold_accuracy_summary(*_sampled_winners_and_sample(spark, root))
 
 
 def gold_disagreements(spark: SparkSession, root: str) -> DataFrame:
-    return evaluation.gold_disagreements(*_winners_and_sample(spark, root))
+    return evaluation.gold_disagreements(*_sampled_winners_and_sample(spark, root))
 
 
 def gold_key_fidelity(spark: SparkSession, root: str) -> DataFrame:

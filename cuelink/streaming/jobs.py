@@ -197,7 +197,9 @@ def daily_totals(partials: DataFrame) -> DataFrame:
 
 # Delivery sessions --------------------------------------------------------------
 
-SESSION_GAP = "30 minutes"
+# Spark joins windows that touch, so lines exactly 30 minutes apart need a gap
+# one microsecond shorter; the session's end adds it back.
+SESSION_GAP = "1799999999 microseconds"
 
 
 def stream_delivery_sessions(
@@ -224,7 +226,7 @@ def stream_delivery_sessions(
         .select(
             "licensee",
             F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
             "report_rows",
         )
     )
