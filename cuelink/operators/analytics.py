@@ -9,7 +9,7 @@ group before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuelink.functions import rules, text
@@ -226,3 +226,22 @@ def late_arrival_profile(reports: DataFrame) -> DataFrame:
         F.count(F.when(delay_micros > LATE_AFTER_SECONDS * _MICROS_PER_SECOND, 1)).alias("late_rows"),
         F.max(floor_div(delay_micros, _MICROS_PER_SECOND)).alias("max_delay_seconds"),
     )
+
+
+def licensee_key_drift(reports: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per licensee and month of arrival, how many titled lines hit no index key.
+
+    Lines are counted per title first, so the key rules and the index join
+    run once per title, month and licensee.
+    """
+    month = F.trunc(utc_date("received_at"), "month")
+    titles = reports.where(F.col("input_title").isNotNull()).groupBy("licensee", month.alias("month"), "input_title").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    keyed = titles.withColumn("_key", text.title_key("input_title"))
+    index = lookup.select(text.repair_lookup_codes("lookup_key").alias("_known")).where("_known IS NOT NULL").distinct()
+    missed = F.when(F.col("_known").isNull(), F.col("_rows")).otherwise(0)
+    months = keyed.join(index, F.col("_key").eqNullSafe(F.col("_known")), "left").groupBy("licensee", "month").agg(
+        F.sum("_rows").alias("titled_rows"), F.sum(missed).alias("missed_rows")
+    ).withColumn("miss_rate", F.col("missed_rows") / F.col("titled_rows"))
+    earlier = F.lag("miss_rate").over(Window.partitionBy("licensee").orderBy("month"))
+    return months.withColumn("previous_miss_rate", earlier)

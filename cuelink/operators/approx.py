@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cuelink.functions import text
 from cuelink.sources.schemas import ID
@@ -44,68 +42,21 @@ def approx_distance_quantiles(matched_distances: DataFrame, accuracy: int = 10_0
     )
 
 
-def approx_heavy_keys(
-    reports: DataFrame, share: float = 0.01, error: float = 0.001
-) -> DataFrame:
+def approx_heavy_keys(reports: DataFrame, share: float = 0.01) -> DataFrame:
     """Title keys holding at least ``share`` of all report lines, in one pass.
 
-    Every partition reduces its keys to a Misra-Gries summary of
-    ``1/error`` counters (pandas inside the task); summaries are merged by
-    key and reduced once more.  A counter underestimates its key by at most
-    ``error * N``, so reporting estimates of at least ``(share - error) * N``
-    finds every key with ``share * N`` lines and none with fewer than
-    ``(share - error) * N``.  Memory per task is bounded by the counters,
-    whatever the skew.
+    A frequent-items sketch of 10,000 counters per task finds the most common
+    keys; sketches merge across tasks.  Its counts are off by far less than a
+    quarter of ``share``, so reporting estimates from three quarters of
+    ``share`` misses no heavy key and adds none with under half of it.
     """
-    k = int(1 / error)
-    keys = reports.select(text.title_key("input_title").alias("k"))
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("c", T.LongType())])
-
-    # Defined inside, with its helper, so the task function travels to the
-    # Python workers whole and needs nothing but pandas there.
-    def misra_gries(counts, k):
-        if len(counts) <= k:
-            return counts
-        ordered = counts.sort_values(ascending=False)
-        kept = ordered.iloc[:k] - ordered.iloc[k]
-        return kept[kept > 0]
-
-    def summarise(batches):
-        total = 0
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            total += len(pdf)
-            part = pdf["k"].dropna().value_counts()
-            counts = counts.add(part, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = misra_gries(counts, k)
-        counts = misra_gries(counts.astype("int64"), k)
-        rows = pd.DataFrame({"k": counts.index.astype(object), "c": counts.values.astype("int64")})
-        # The partition's line count travels as one row with a NULL key.
-        rows = pd.concat([rows, pd.DataFrame({"k": [None], "c": [total]})], ignore_index=True)
-        yield rows
-
-    summaries = keys.mapInPandas(summarise, schema)
-    merged = summaries.groupBy("k").agg(F.sum("c").alias("c"))
-    total = merged.where(F.col("k").isNull())
-    # Final reduction: keep the k+1 largest merged counters (a take-ordered,
-    # at most k+1 rows per task) and subtract the (k+1)-th from the others.
-    ranked = merged.where(F.col("k").isNotNull()).orderBy(F.col("c").desc(), F.col("k")).limit(k + 1)
-    every = Window.partitionBy()
-    small = ranked.unionByName(total).select(
-        "k",
-        "c",
-        F.max(F.when(F.col("k").isNull(), F.col("c"))).over(every).alias("n"),
-        F.count(F.col("k")).over(every).alias("m"),
-        F.min(F.when(F.col("k").isNotNull(), F.col("c"))).over(every).alias("least"),
-    )
-    cut = F.when(F.col("m") > k, F.col("least")).otherwise(F.lit(0))
-    est = small.where(F.col("k").isNotNull()).select(
-        F.col("k").alias("my_lookup_key"), (F.col("c") - cut).alias("rows_estimate"), "n"
-    )
-    return est.where(F.col("rows_estimate") >= (share - error) * F.col("n")).select(
-        "my_lookup_key", F.col("rows_estimate").cast("long")
+    reported = int(2 / share)  # more keys than can reach three quarters of the share
+    found = reports.select(text.title_key("input_title").alias("_k")).agg(
+        F.expr(f"approx_top_k(_k, {reported}, 10000)").alias("_top"), F.count(F.lit(1)).alias("_n")
     )
+    return found.select(F.explode("_top").alias("_t"), "_n").where(
+        F.col("_t.item").isNotNull() & (F.col("_t.count") >= 0.75 * share * F.col("_n"))
+    ).select(F.col("_t.item").alias("my_lookup_key"), F.col("_t.count").alias("rows_estimate"))
 
 
 def sample_match_audit(

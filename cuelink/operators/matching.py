@@ -11,7 +11,7 @@ candidates exactly (see :func:`merge_winners`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
@@ -279,6 +279,28 @@ def ambiguous_matches(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
     )
 
 
+def tied_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every song an ambiguous id's winner was chosen from, the winner marked.
+
+    Each distinct song of an id keeps its earliest line, which is what the
+    winner order compares after the code.
+    """
+    song = ["database_song_code", "database_song_title", "database_song_writers"]
+    songs = pick_first(
+        scored_candidates(reports, lookup, catalog), [ID, *song, "similarity", "distance"],
+        [asc("received_at"), asc("input_title")], ["received_at", "input_title"],
+    )
+    per_id = Window.partitionBy(ID)
+    score_rank = F.rank().over(per_id.orderBy(F.desc("similarity"), "distance"))
+    tied = songs.withColumn("_rank", score_rank).where((F.col("_rank") == 1) & F.col("database_song_code").isNotNull())
+    order = [F.col(t.expr).asc_nulls_last() for t in WINNER_ORDER[2:]]
+    marked = tied.select(
+        ID, *song, "similarity", "distance", (F.row_number().over(per_id.orderBy(*order)) == 1).alias("chosen"),
+        (F.min("database_song_code").over(per_id) != F.max("database_song_code").over(per_id)).alias("_tie"),
+    )
+    return marked.where("_tie").drop("_tie")
+
+
 def match_margin(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """How far each matched id's winner is ahead of the best candidate of another song."""
     scored = scored_candidates(reports, lookup, catalog)

@@ -130,6 +130,10 @@ def ambiguous_matches(spark: SparkSession, root: str) -> DataFrame:
     return matching.ambiguous_matches(*linkage_inputs(spark, root))
 
 
+def tied_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return matching.tied_candidates(*linkage_inputs(spark, root))
+
+
 def match_margin(spark: SparkSession, root: str) -> DataFrame:
     return matching.match_margin(*linkage_inputs(spark, root))
 
@@ -298,6 +302,10 @@ def writer_play_totals(spark: SparkSession, root: str) -> DataFrame:
     return analytics.writer_play_totals(matched_current_lines(spark, root), tokens)
 
 
+def licensee_key_drift(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.licensee_key_drift(load(spark, root, "usage_reports"), load(spark, root, "title_lookup"))
+
+
 def writer_token_index(spark: SparkSession, root: str) -> DataFrame:
     return analytics.writer_token_index(load(spark, root, "song_codes"))
 
@@ -380,29 +388,31 @@ def learn_score_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streaming ---------------------------------------------------------------------
+#
+# A job given the ``work`` folder of an earlier run resumes where that run stopped.
 
 
-def stream_keyed_reports(spark: SparkSession, root: str) -> DataFrame:
+def stream_keyed_reports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     source = src.table_path(root, "usage_reports")
-    return streams.stream_keyed_reports(spark, source, work_dir(spark, "stream_keyed_reports"))
+    return streams.stream_keyed_reports(spark, source, work or work_dir(spark, "stream_keyed_reports"))
 
 
-def stream_dedup_reports(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedup_reports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     source = src.table_path(root, "usage_reports")
-    return streams.stream_dedup_reports(spark, source, work_dir(spark, "stream_dedup_reports"))
+    return streams.stream_dedup_reports(spark, source, work or work_dir(spark, "stream_dedup_reports"))
 
 
-def stream_match_reports(spark: SparkSession, root: str) -> DataFrame:
+def stream_match_reports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     source = src.table_path(root, "usage_reports")
     lookup, catalog = load(spark, root, "title_lookup"), load(spark, root, "song_codes")
-    return streams.stream_match_reports(spark, source, lookup, catalog, work_dir(spark, "stream_match_reports"))
+    return streams.stream_match_reports(spark, source, lookup, catalog, work or work_dir(spark, "stream_match_reports"))
 
 
-def stream_daily_plays(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_plays(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     source = src.table_path(root, "usage_reports")
-    return streams.stream_daily_plays(spark, source, work_dir(spark, "stream_daily_plays"))
+    return streams.stream_daily_plays(spark, source, work or work_dir(spark, "stream_daily_plays"))
 
 
-def stream_delivery_sessions(spark: SparkSession, root: str) -> DataFrame:
+def stream_delivery_sessions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     source = src.table_path(root, "usage_reports")
-    return streams.stream_delivery_sessions(spark, source, work_dir(spark, "stream_delivery_sessions"))
+    return streams.stream_delivery_sessions(spark, source, work or work_dir(spark, "stream_delivery_sessions"))

@@ -5,7 +5,9 @@ schema.  Every job keeps its progress (offsets and state) in a checkpoint
 folder, so a restart after a stop resumes where it left off; sinks are
 either Spark's exactly-once file sink or ``foreachBatch`` writes that replace
 one folder per batch id, so a replayed batch overwrites what it wrote
-before instead of adding to it.
+before instead of adding to it.  No job drops a line for arriving late or
+out of order: what has to be remembered is a stored table, not stream state
+behind a watermark.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how the jobs run on a schedule; the same queries run continuously with any
@@ -14,9 +16,7 @@ other trigger.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -28,11 +28,7 @@ from cuelink.operators.quality import REPORT_COLUMNS
 from cuelink.sources import schemas
 from cuelink.sources.tables import load_usage_reports
 
-_MICROS_PER_DAY = 86_400_000_000
-
-# Licensee of the end-of-input marker row; it never reaches an output.
-END_OF_INPUT = "\u0000end-of-input"
-_END_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+_MICROS_PER_MINUTE = 60_000_000
 
 
 def report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,8 +53,20 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _batch_folder(base: str, batch_id: int) -> str:
-    return f"{base}/batch={batch_id}"
+def _write_batch(rows: DataFrame, base: str, batch_id: int, *partition_by: str) -> None:
+    """Store a batch's rows under its id; a replayed batch replaces what it stored before."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{base}/batch={batch_id}")
+
+
+def _start_table(spark: SparkSession, base: str, schema: str, *partition_by: str) -> None:
+    """Make an empty first batch, so that a table can be read before any rows came."""
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("ignore").partitionBy(*partition_by).parquet(f"{base}/batch=-1")
+
+
+def _stored(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    """All stored batches, with their id as ``batch``."""
+    return spark.read.schema(f"{schema}, batch int").parquet(base)
 
 
 # Keyed lines -----------------------------------------------------------------
@@ -82,23 +90,39 @@ def stream_keyed_reports(spark: SparkSession, source: str, work: str) -> DataFra
 # Dropping resent lines -------------------------------------------------------
 
 
-def stream_dedup_reports(spark: SparkSession, source: str, work: str, delay: str = "2 days") -> DataFrame:
+_DISTINCT_LINES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.USAGE_REPORTS) + ", arrived string"
+
+
+def stream_dedup_reports(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Pass every distinct line on once, values as stored; returns the output table.
 
-    A resent copy is identical in every column, its arrival included, so the
-    state of a line can be dropped once the watermark on ``received_at`` has
-    passed it: any later copy is older than the watermark and dropped too.
-    ``delay`` bounds how far out of arrival order a first copy may come.
+    A resent copy is identical in every column, its arrival included, so it
+    can only repeat lines with the same arrival.  Every batch is compared with
+    the stored lines of the months it touches, however old they are, and adds
+    the lines that are new.  The files are sorted by arrival, so that of a
+    month only the span the batch covers is read.
     """
-    lines = report_stream(spark, source)
-    distinct = lines.withWatermark("received_at", delay).dropDuplicates(list(REPORT_COLUMNS))
+    table = f"{work}/table"
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*REPORT_COLUMNS, "arrived")]
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        month = F.trunc(utc_date("received_at"), "month").cast("string")
+        lines = batch.select(*REPORT_COLUMNS, F.coalesce(month, F.lit("unknown")).alias("arrived")).distinct()
+        micros = F.unix_micros("received_at")
+        months, first, last = lines.agg(F.collect_set("arrived"), F.min(micros), F.max(micros)).first()
+        old = _stored(batch.sparkSession, table, _DISTINCT_LINES).where(
+            (F.col("batch") < batch_id) & F.col("arrived").isin(months)
+            & (F.col("received_at").isNull() | F.col("received_at").between(*[F.timestamp_micros(F.lit(t)) for t in (first, last)]))
+        )
+        new = lines.alias("n").join(old.alias("o"), same, "left_anti")
+        _write_batch(new.sortWithinPartitions("arrived", "received_at"), table, batch_id, "arrived")
+
+    _start_table(spark, table, _DISTINCT_LINES, "arrived")
     run_until_caught_up(
-        distinct.writeStream.format("parquet")
-        .option("path", f"{work}/table")
+        report_stream(spark, source).writeStream.foreachBatch(add_new)
         .option("checkpointLocation", f"{work}/progress")
-        .outputMode("append")
     )
-    return spark.read.parquet(f"{work}/table").select(*REPORT_COLUMNS)
+    return _stored(spark, table, _DISTINCT_LINES).select(*REPORT_COLUMNS)
 
 
 # Matching as lines arrive ----------------------------------------------------
@@ -120,7 +144,7 @@ def stream_match_reports(
     updates = f"{work}/updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*cols).write.mode("overwrite").parquet(_batch_folder(updates, batch_id))
+        _write_batch(batch.select(*cols), updates, batch_id)
 
     run_until_caught_up(
         win.writeStream.outputMode("update")
@@ -140,15 +164,7 @@ def current_match_table(spark: SparkSession, updates: str) -> DataFrame:
 # Daily plays with a closing time -----------------------------------------------
 
 CLOSE_AFTER_DAYS = 3
-
-
-def _with_day(lines: DataFrame) -> DataFrame:
-    day = utc_date("played_at")
-    day_micros = floor_div(F.unix_micros("played_at"), _MICROS_PER_DAY) * _MICROS_PER_DAY
-    close_micros = day_micros + (1 + CLOSE_AFTER_DAYS) * _MICROS_PER_DAY
-    return lines.withColumns(
-        {"day": day, "_late": F.unix_micros("received_at") >= close_micros, "_close": F.timestamp_micros(close_micros)}
-    )
+_DAY_COUNTS = "licensee string, report_rows bigint, plays bigint, day date"
 
 
 def stream_daily_plays(spark: SparkSession, source: str, work: str) -> DataFrame:
@@ -156,95 +172,104 @@ def stream_daily_plays(spark: SparkSession, source: str, work: str) -> DataFrame
     closes (three days after it ends); later lines go to a side table.
 
     Every batch writes, under its batch id, its partial counts, its late
-    lines, and the final counts of the days its arrivals closed.  Returns
-    the totals of every day.
+    lines, and the totals of the days its arrivals closed.  A closed day that
+    an on-time line reaches only now, out of order, is written again;
+    :func:`closed_days` reads the latest version.  Returns the totals of
+    every day.
     """
-    lines = load_usage_reports(report_stream(spark, source)).where(F.col("played_at").isNotNull())
+    lines = load_usage_reports(report_stream(spark, source))
     partials, late, closed, clocks = (f"{work}/{n}" for n in ("partials", "late", "closed", "clocks"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _with_day(batch)
-        rows.where("_late").select(*REPORT_COLUMNS).write.mode("overwrite").parquet(_batch_folder(late, batch_id))
-        counted = rows.where(~F.col("_late")).groupBy("day", "licensee", "_close").agg(
+        session = batch.sparkSession
+        played = batch.where(F.col("played_at").isNotNull()).withColumn("day", utc_date("played_at"))
+        on_time = F.coalesce(utc_date("received_at") <= F.date_add("day", CLOSE_AFTER_DAYS), F.lit(False))
+        _write_batch(played.where(~on_time).select(*REPORT_COLUMNS), late, batch_id)
+        counts = played.where(on_time).groupBy("day", "licensee").agg(
             F.count(F.lit(1)).alias("report_rows"), positive_sum("play_count").alias("plays")
         )
-        counted.write.mode("overwrite").parquet(_batch_folder(partials, batch_id))
-        # The stream's clock: the latest arrival seen up to this batch.
-        batch.agg(F.max("received_at").alias("clock")).write.mode("overwrite").parquet(
-            _batch_folder(clocks, batch_id)
-        )
-        seen = spark.read.parquet(clocks)
-        before = seen.where(F.col("batch") < batch_id).agg(F.max("clock")).first()[0]
-        now = seen.agg(F.max("clock")).first()[0]
-        if now is None:
-            return
-        newly = daily_totals(spark.read.parquet(partials)).where(F.col("_close") <= F.lit(now))
-        if before is not None:
-            newly = newly.where(F.col("_close") > F.lit(before))
-        newly.drop("_close").write.mode("overwrite").parquet(_batch_folder(closed, batch_id))
-
+        _write_batch(counts, partials, batch_id)
+        # The stream's clock: the latest day of arrival seen up to this batch.
+        _write_batch(batch.agg(utc_date(F.max("received_at")).alias("clock")), clocks, batch_id)
+        known = F.col("batch") < batch_id
+        before, now = _stored(session, clocks, "clock date").where(F.col("batch") <= batch_id).agg(
+            F.max(F.when(known, F.col("clock"))), F.max("clock")
+        ).first()
+        seen = _stored(session, partials, _DAY_COUNTS).where(F.col("batch") <= batch_id)
+        touched = [r.day for r in seen.where(~known).select("day").distinct().collect()]  # one value a day
+        closes = F.date_add("day", CLOSE_AFTER_DAYS + 1)
+        changed = F.col("day").isin(touched) | F.lit(before is None) | (closes > F.lit(before))
+        _write_batch(daily_totals(seen.where((closes <= F.lit(now)) & changed)), closed, batch_id)
+
+    _start_table(spark, partials, _DAY_COUNTS)
+    _start_table(spark, closed, _DAY_COUNTS)
     run_until_caught_up(
         lines.writeStream.foreachBatch(process).option("checkpointLocation", f"{work}/progress")
     )
-    return daily_totals(spark.read.parquet(partials)).drop("_close")
+    return daily_totals(_stored(spark, partials, _DAY_COUNTS))
 
 
 def daily_totals(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("day", "licensee", "_close").agg(
-        F.sum("report_rows").cast("long").alias("report_rows"), F.sum("plays").cast("long").alias("plays")
+    return partials.groupBy("day", "licensee").agg(
+        F.sum("report_rows").alias("report_rows"), F.sum("plays").alias("plays")
     )
 
 
+def closed_days(spark: SparkSession, work: str) -> DataFrame:
+    """The totals of the days that :func:`stream_daily_plays` has closed so far under ``work``."""
+    versions = _stored(spark, f"{work}/closed", _DAY_COUNTS)
+    latest = pick_first(versions, ["day", "licensee"], [desc("batch")], ["report_rows", "plays"])
+    return latest.select("day", "licensee", "report_rows", "plays")
+
+
 # Delivery sessions --------------------------------------------------------------
 
-# Spark joins windows that touch, so lines exactly 30 minutes apart need a gap
-# one microsecond shorter; the session's end adds it back.
-SESSION_GAP = "1799999999 microseconds"
+QUIET_MINUTES = 30
+_PIECES = "licensee string, slot bigint, first timestamp, last timestamp, report_rows bigint"
 
 
-def stream_delivery_sessions(
-    spark: SparkSession, source: str, work: str, delay: str = "1 hour", finish: bool = True
-) -> DataFrame:
-    """Sessions of each licensee's arrivals, closed after 30 quiet minutes.
+def stream_delivery_sessions(spark: SparkSession, source: str, work: str) -> DataFrame:
+    """Sessions of each licensee's arrivals, separated by 30 or more quiet minutes.
 
-    Spark's session window keeps open sessions in state and emits a session
-    once the watermark on ``received_at`` passes its end.  With ``finish``
-    the input is declared complete afterwards: an end-of-input marker far in
-    the future goes to the job's control folder, which moves the watermark
-    past every open session so the last sessions are emitted too.
+    Lines that arrive within one half-hour of the clock always share a
+    session, so every batch stores one piece per licensee and half-hour.
+    Returns all sessions so far, the last ones still open to new lines;
+    :func:`closed_sessions` leaves those out.
     """
-    control = f"{work}/control"
-    marker_schema = schemas.USAGE_REPORTS
-    spark.createDataFrame([], marker_schema).write.mode("append").parquet(control)
-    lines = report_stream(spark, source).select(*REPORT_COLUMNS).unionByName(
-        spark.readStream.schema(marker_schema).parquet(control)
-    )
-    sessions = (
-        lines.withWatermark("received_at", delay)
-        .groupBy("licensee", F.session_window("received_at", SESSION_GAP).alias("s"))
-        .agg(F.count(F.lit(1)).alias("report_rows"))
-        .select(
-            "licensee",
-            F.col("s.start").alias("session_start"),
-            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-            "report_rows",
+    pieces = f"{work}/pieces"
+
+    def add_pieces(batch: DataFrame, batch_id: int) -> None:
+        slot = floor_div(F.unix_micros("received_at"), QUIET_MINUTES * _MICROS_PER_MINUTE)
+        found = batch.where(F.col("received_at").isNotNull()).groupBy("licensee", slot.alias("slot")).agg(
+            F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("report_rows")
         )
-    )
-    writer = (
-        sessions.writeStream.format("parquet")
-        .option("path", f"{work}/table")
+        _write_batch(found, pieces, batch_id)
+
+    _start_table(spark, pieces, _PIECES)
+    run_until_caught_up(
+        report_stream(spark, source).writeStream.foreachBatch(add_pieces)
         .option("checkpointLocation", f"{work}/progress")
-        .outputMode("append")
     )
-    run_until_caught_up(writer)
-    if finish:
-        marker = spark.createDataFrame(
-            [(None, None, None, None, END_OF_INPUT, None, _END_TIME, None)], marker_schema
-        )
-        marker.write.mode("append").parquet(control)
-        run_until_caught_up(writer)
-    # The marker's own session never closes, so it never reaches the table;
-    # a filter inside the stream would be pushed below the watermark and
-    # hide the marker from it.
-    sessions = spark.read.parquet(f"{work}/table")
-    return sessions.where(F.col("licensee").isNull() | (F.col("licensee") != END_OF_INPUT))
+    return joined_sessions(_stored(spark, pieces, _PIECES))
+
+
+def joined_sessions(pieces: DataFrame) -> DataFrame:
+    """Sessions from the stored pieces, whatever order they came in."""
+    slots = pieces.groupBy("licensee", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("report_rows").alias("report_rows")
+    )
+    quiet = F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")
+    by_time = Window.partitionBy("licensee").orderBy("slot")
+    starts = F.coalesce(F.col("first") >= F.lag("last").over(by_time) + quiet, F.lit(True))
+    numbered = slots.withColumn("starts", starts).withColumn("session", F.sum(F.col("starts").cast("int")).over(by_time))
+    return numbered.groupBy("licensee", "session").agg(
+        F.min("first").alias("session_start"), (F.max("last") + quiet).alias("session_end"),
+        F.sum("report_rows").alias("report_rows"),
+    ).drop("session")
+
+
+def closed_sessions(spark: SparkSession, work: str) -> DataFrame:
+    """The sessions under ``work`` that ended by the latest arrival of any licensee."""
+    pieces = _stored(spark, f"{work}/pieces", _PIECES)
+    latest = pieces.agg(F.unix_micros(F.max("last"))).first()[0]
+    return joined_sessions(pieces).where(F.unix_micros("session_end") <= F.lit(latest))

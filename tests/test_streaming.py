@@ -107,14 +107,13 @@ def test_restarts_neither_lose_nor_repeat(spark, small):
     src, parts = _split_source(spark, small, 3)
     work = {name: tempfile.mkdtemp(prefix=f"run-{name}-") for name in ("keyed", "dedup", "match", "daily", "sessions")}
     lookup, catalog = jobs.load(spark, small, "title_lookup"), jobs.load(spark, small, "song_codes")
-    for k, part in enumerate(parts):
+    for part in parts:
         part.write.mode("append").parquet(src)
-        last = k == len(parts) - 1
         keyed = streams.stream_keyed_reports(spark, src, work["keyed"])
         dedup = streams.stream_dedup_reports(spark, src, work["dedup"])
         match = streams.stream_match_reports(spark, src, lookup, catalog, work["match"])
         daily = streams.stream_daily_plays(spark, src, work["daily"])
-        sessions = streams.stream_delivery_sessions(spark, src, work["sessions"], finish=last)
+        sessions = streams.stream_delivery_sessions(spark, src, work["sessions"])
         # Running again with nothing new changes nothing.
         assert streams.stream_keyed_reports(spark, src, work["keyed"]).count() == keyed.count()
     raw = _raw(spark, small)
@@ -124,3 +123,37 @@ def test_restarts_neither_lose_nor_repeat(spark, small):
     assert _daily(daily.toPandas()) == +expected_daily(raw)
     got = {(brute.none(r.licensee), r.session_start, r.session_end, r.report_rows) for r in sessions.toPandas().itertuples(index=False)}
     assert got == expected_sessions(raw)
+
+
+def test_shuffled_deliveries_with_restarts_lose_nothing(spark, odd):
+    """Lines arrive in no order over five deliveries; late ones count as in one delivery."""
+    src = tempfile.mkdtemp(prefix="run-stream-src-")
+    work = {name: tempfile.mkdtemp(prefix=f"run-{name}-") for name in ("dedup", "daily", "sessions")}
+    lines = spark.read.parquet(f"{odd}/usage_reports.parquet").withColumn("_i", F.col("_metadata.row_index"))
+    for k in range(5):
+        lines.where(F.pmod(F.xxhash64("_i"), F.lit(5)) == k).drop("_i").coalesce(1).write.mode("append").parquet(src)
+        dedup = streams.stream_dedup_reports(spark, src, work["dedup"])
+        daily = streams.stream_daily_plays(spark, src, work["daily"])
+        sessions = streams.stream_delivery_sessions(spark, src, work["sessions"])
+    raw = _raw(spark, odd)
+    assert rows(dedup.toPandas()) == rows(raw.drop_duplicates())
+    assert _daily(daily.toPandas()) == +expected_daily(raw)
+    got = {(brute.none(r.licensee), r.session_start, r.session_end, r.report_rows) for r in sessions.toPandas().itertuples(index=False)}
+    assert got == expected_sessions(raw)
+    latest = raw["received_at"].max()
+    last_closed = (latest.normalize() - pd.Timedelta(days=4)).date()
+    closed = streams.closed_days(spark, work["daily"]).toPandas()
+    assert _daily(closed) == +Counter({k: n for k, n in expected_daily(raw).items() if k[0] <= last_closed})
+    done = streams.closed_sessions(spark, work["sessions"]).toPandas()
+    assert set(done["session_start"]) == {s[1] for s in expected_sessions(raw) if s[2] <= latest}
+
+
+def test_lines_exactly_half_an_hour_apart_are_two_sessions(spark):
+    src, work = tempfile.mkdtemp(prefix="run-stream-src-"), tempfile.mkdtemp(prefix="run-sessions-")
+    times = ["2025-03-01 10:29:59", "2025-03-01 10:59:59", "2025-03-01 11:29:58.999999"]  # made up for this test
+    lines = spark.createDataFrame([(t,) for t in times], "t string")
+    empty = spark.createDataFrame([], streams.schemas.USAGE_REPORTS)
+    made = lines.select(F.lit("L").alias("licensee"), F.to_timestamp("t").alias("received_at"))
+    empty.unionByName(made, allowMissingColumns=True).write.mode("append").parquet(src)
+    found = streams.stream_delivery_sessions(spark, src, work).orderBy("session_start").toPandas()
+    assert found["report_rows"].tolist() == [1, 2]
