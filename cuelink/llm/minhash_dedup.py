@@ -106,11 +106,12 @@ def _sets_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id) of every document.
+    """(doc_id, text_key, n_shingles, component, component_id) of every document.
 
-    component_id is the least doc_id reachable over links of similarity 0.75
-    or more.  Null, empty and blank texts have no set and are linked with
-    nothing; rows with equal sets form one group, also under one doc_id.
+    component tells the groups apart, whatever their ids; component_id is the
+    least doc_id reachable over links of similarity 0.75 or more.  Null, empty
+    and blank texts have no set and no component and are linked with nothing;
+    rows with equal sets form one group, also under one doc_id.
     """
     signed = stored(signatures(docs))
     one = signed.where(F.col("node").isNotNull()).groupBy("node").agg(
@@ -134,23 +135,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = linked_groups(items, MAX_DIFFERING_BITS, verified, SKETCH_BITS // 64)
     labelled = items.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = labelled.join(least, "component").select("node", "component_id")
+    named = labelled.join(least, "component").select("node", "component", "component_id")
     return signed.join(named, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of similar documents, with all its columns: the one with the least doc_id.
 
-    Of rows that share that doc_id in a group, one stays.
+    Null ids come last.  Of rows that share the least doc_id in a group, one
+    stays.  Documents without a word are in no group and all stay.
     """
-    found = similar_documents(docs)
-    leaders = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        "doc_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("_g"),
-        F.when(F.col("n_shingles") == 0, F.col("text_key")).alias("_t"),
-    ).agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key")
+    leaders = similar_documents(docs).where(F.col("component").isNotNull()).groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("r")
+    ).select("r.doc_id", "r.text_key")
     rows = packed(docs)
-    kept = rows.join(leaders, same_row(rows, leaders), "left_semi")
+    has_word = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = rows.where(has_word).join(leaders, same_row(rows, leaders), "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy(F.lit(1)))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    kept = kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    return kept.unionByName(rows.where(~has_word).select("row.*"))

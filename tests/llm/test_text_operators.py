@@ -113,9 +113,19 @@ def test_near_duplicates(docs, rows, empty):
     assert table(minhash_dedup.similar_documents(docs), "doc_id", "n_shingles", "component_id") == sorted(want, key=repr)
     kept = minhash_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {r["row"] for r in kept.collect()} == {"own"}
+    # One row of each group, null and reused ids included; texts without a word all stay.
+    of_text = {r[1]: g for r, g, own in zip(rows, group, sets) if own}
+    stay = [(least[g], g) for g in set(of_text.values())] + [(r[0], None) for r, own in zip(rows, sets) if not own]
+    assert sorted(((r["doc_id"], of_text.get(r["text"])) for r in kept.collect()), key=repr) == sorted(stay, key=repr)
     assert minhash_dedup.drop_near_duplicates(empty).count() == 0
 
 
+def test_unlike_documents_stay_under_null_and_reused_ids(spark):
+    texts = [(None, prose(1, 30)), (None, prose(2, 30)), (7, prose(3, 30)), (7, prose(4, 30)), (8, prose(3, 30)), (None, prose(4, 30))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert table(minhash_dedup.drop_near_duplicates(docs), "doc_id", "text") == sorted(texts[:4], key=repr)
+
+
 def test_line_dedup_keeps_first_occurrences(spark, empty):
     base = prose(5, 60)
     near = base.replace(base.split()[30], "changed")
