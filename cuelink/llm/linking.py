@@ -26,14 +26,14 @@ def distance(a: Column, b: Column, longs: int) -> Column:
 
 def linked_groups(
     items: DataFrame,
-    max_distance: int,
+    alike: Callable[[Column, Column], Column],
     verified: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
-    longs: int,
 ) -> DataFrame:
     """(node, component): the least node each linked node can reach; nodes without links are left out.
 
-    ``items`` has node (long), fingerprint (``longs`` longs) and buckets (longs), one
-    row per node.  ``verified`` gets the nodes that share a bucket and returns
+    ``items`` has node (long), fingerprint (longs) and buckets (longs), one row
+    per node.  ``alike`` tells from two fingerprints whether the pair is worth
+    the exact comparison.  ``verified`` gets the nodes that share a bucket and returns
     the exact comparison, a function that keeps the true ones of pairs (a, b).
     """
     members = items.select("node", F.explode("buckets").alias("bucket"))
@@ -47,7 +47,7 @@ def linked_groups(
         members.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
         .join(prints.select(F.col("node").alias("a"), F.col("fingerprint").alias("fa")), "a")
         .join(prints.select(F.col("node").alias("b"), F.col("fingerprint").alias("fb")), "b")
-        .where(distance(F.col("fa"), F.col("fb"), longs) <= max_distance).select("a", "b")
+        .where(alike(F.col("fa"), F.col("fb"))).select("a", "b")
     )
     edges = stored(true_pairs(first))
     groups = _components(edges)
@@ -63,7 +63,7 @@ def linked_groups(
     right = mixed.select(
         "bucket", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("fingerprint").alias("fb"))
     second = left.join(right, "bucket").where(
-        (F.col("ca") != F.col("cb")) & (distance(F.col("fa"), F.col("fb"), longs) <= max_distance)
+        (F.col("ca") != F.col("cb")) & alike(F.col("fa"), F.col("fb"))
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(true_pairs(second))
     return _components(edges.unionByName(more)) if more.take(1) else groups

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuelink.llm.linking import linked_groups
+from cuelink.llm.linking import distance, linked_groups
 from cuelink.llm.texts import (
     NOT_SPACE, keyed, mixed, packed, raw_texts, same_row, stored, text_slices, window_hashes, word_hashes,
 )
@@ -132,7 +132,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
         return true_pairs
 
-    groups = linked_groups(items, MAX_DIFFERING_BITS, verified, SKETCH_BITS // 64)
+    groups = linked_groups(items, lambda a, b: distance(a, b, SKETCH_BITS // 64) <= MAX_DIFFERING_BITS, verified)
     labelled = items.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(least, "component").select("node", "component", "component_id")

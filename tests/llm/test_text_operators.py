@@ -135,11 +135,40 @@ def test_line_dedup_keeps_first_occurrences(spark, empty):
     got = {r[0]: r[1] for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[1] == f"{base}\n\nshort one" and got[3] == prose(6, 50)
     assert got[4] is None and got[None] == ""
-    # One changed word of 60 leaves most blocks of the fingerprint, not surely one.
-    assert got.get(2) in (None, near)
+    assert 2 not in got  # no line of it stays
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_finds_every_similar_line(spark):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            left, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(left[j] + 1, row[-1] + 1, left[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(4)
+    common = prose(30, 25).split()
+    lines = []
+    for n in [*range(1, 21), 26, 33, 48, 64] * 4:
+        line = [rng.choice(common) if rng.random() < 0.5 else prose(rng.random(), 1) for _ in range(n)]
+        lines.append(line)
+        line = list(line)
+        for _ in range(rng.randint(1, n // 4 + 1)):
+            at = rng.randrange(len(line) + 1)
+            line[at : at + rng.randint(0, 1)] = [rng.choice(common)] * rng.randint(0, 1)
+        lines.append(line or ["alone"])
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if edits(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b])) // 4:
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).collect()} == set(group)
+
+
 def test_contamination(spark, docs, rows, empty):
     items = [(1, rows[4][1]), (2, " ".join(rows[9][1].split()[5:30])), (3, "one, TWO!"), (4, None), (5, "?"), (None, rows[17][1][:400])]
     bench = spark.createDataFrame(items, "item_id int, text string")
