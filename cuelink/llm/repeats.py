@@ -4,13 +4,16 @@ A passage of ``length`` units (words or bytes) is known by its anchors: the
 runs of ``gram`` units whose hash is the least of all runs in some passage.
 Equal passages have equal anchors at equal places, so only anchors found twice
 need a closer look.  The text around such anchors is cut out, equal cuts are
-joined, and all cuts of an anchor go to one shard, whose index says which
-passages are equal.  A unit is removed when a passage over it has an earlier
-first place than its own.
+joined, and the cuts of an anchor go to one shard, whose index says which
+passages are equal.  An anchor with more text than a shard holds is spread over
+several; the first places that their indexes find are then compared by a
+fingerprint of the passage.  A unit is removed when a passage over it has an
+earlier first place than its own.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,8 +24,6 @@ from pyspark.sql import functions as F
 
 from cuelink.llm.texts import keyed, raw_texts, same_row, stored, text_slices, window_hashes
 
-SHARD_UNITS = 1 << 20
-
 
 @dataclass(frozen=True)
 class Passages:
@@ -30,6 +31,7 @@ class Passages:
 
     ``classes`` gets the joined units of a shard and the places where passages
     may start, and returns a number for each that only equal passages share.
+    A shard is closed once it holds more than ``shard_units``.
     """
 
     length: int
@@ -37,6 +39,7 @@ class Passages:
     units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     classes: Callable[[np.ndarray, np.ndarray], np.ndarray]
     within_document: bool
+    shard_units: int = 1 << 20
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -114,8 +117,11 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
     """(anchor, cut_key, runs): for the passages of a cut, by their start in it, the first place of an equal one.
 
     A run holds passages at neighbouring starts whose first places are neighbours too.
+    A cut of an anchor that is spread over shards may have several rows, and
+    of the first places they give for a passage the least is the true one.
     """
     kind = p.units([b""])[0].dtype
+    limit = p.shard_units * kind.itemsize
 
     def index(rows: list[tuple]) -> pa.RecordBatch:
         texts = [np.frombuffer(r[1], kind) for r in rows]
@@ -144,17 +150,25 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
         runs: list[list] = [[] for _ in rows]
         for w, a, b, d, s in zip(*(x.tolist() for x in (which[new], inner[new], inner[last], first_doc[new], first_start[new]))):
             runs[w].append({"low": a, "high": b, "doc": d, "at": s})
+        # Passages without an equal one in an earlier document of this shard may have one in another shard.
+        unsure: list[list] = [[] for _ in rows]
+        spread = np.array([r[5] for r in rows], bool)
+        for k in np.flatnonzero(spread[which] & (first_doc == doc)).tolist():
+            w, i = int(which[k]), int(inner[k])
+            mark = hashlib.blake2b(texts[w][i : i + p.length].tobytes(), digest_size=16).digest()
+            unsure[w].append({"low": i, "mark": mark, "doc": int(first_doc[k]), "at": int(first_start[k])})
         return pa.RecordBatch.from_arrays([
             pa.array([r[0] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int64()),
             pa.array(runs, pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32()), ("doc", pa.int64()), ("at", pa.int32())]))),
-        ], ["anchor", "cut_key", "runs"])
+            pa.array(unsure, pa.list_(pa.struct([("low", pa.int32()), ("mark", pa.binary()), ("doc", pa.int64()), ("at", pa.int32())]))),
+        ], ["anchor", "cut_key", "runs", "unsure"])
 
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > SHARD_UNITS * kind.itemsize and row[0] != held[-1][0]:
+                if size > limit and (row[5] or row[0] != held[-1][0]):
                     yield index(held)
                     held, size = [], 0
                 held.append(row)
@@ -164,10 +178,26 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
 
     one = cuts.groupBy("anchor", "cut_key").agg(F.min(F.struct("doc_id", "start", "cut")).alias("f")).select(
         "anchor", "f.cut", "cut_key", "f.doc_id", "f.start")
+    # At most one row for every full shard of text.
+    large = stored(cuts.groupBy("anchor").agg(F.sum(F.length("cut")).alias("size")).where(F.col("size") > limit).select(
+        "anchor", F.ceil(F.col("size") / limit).alias("parts")))
+    one = one.join(F.broadcast(large), "anchor", "left").select(
+        "anchor", "cut", "cut_key", "doc_id", "start", F.col("parts").isNotNull().alias("spread"),
+        F.coalesce(F.pmod("cut_key", "parts"), F.lit(0)).alias("part"))
     # An explicit number keeps small partitions apart: the search costs far more than its input's size suggests.
     tasks = int(cuts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return one.repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInArrow(
-        shards, "anchor bigint, cut_key bigint, runs array<struct<low:int,high:int,doc:bigint,at:int>>")
+    found = one.repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part").drop("part").mapInArrow(
+        shards, "anchor bigint, cut_key bigint, runs array<struct<low:int,high:int,doc:bigint,at:int>>, "
+        "unsure array<struct<low:int,mark:binary,doc:bigint,at:int>>")
+    if not large.take(1):
+        return found.drop("unsure")
+    found = stored(found)
+    unsure = found.select("anchor", "cut_key", F.explode("unsure").alias("u")).select("anchor", "cut_key", "u.*")
+    first = unsure.groupBy("anchor", "mark").agg(F.min(F.struct("doc", "at")).alias("f"), F.max(F.struct("doc", "at")).alias("l"))
+    first = first.where(F.col("f") != F.col("l")).select("anchor", "mark", "f")
+    moved = unsure.join(first, ["anchor", "mark"]).where(F.struct("doc", "at") != F.col("f"))
+    return found.drop("unsure").unionByName(moved.groupBy("anchor", "cut_key").agg(
+        F.collect_list(F.struct("low", F.col("low").alias("high"), "f.doc", "f.at")).alias("runs")))
 
 
 def repeated_spans(docs: DataFrame, p: Passages) -> DataFrame:

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 import os
 import random
@@ -97,6 +98,21 @@ def test_repeated_strings(docs, rows, empty):
     assert substring_dedup.without_repeated_strings(empty).count() == 0
 
 
+@pytest.mark.parametrize("module, check", [(passage_dedup, test_repeated_passages), (substring_dedup, test_repeated_strings)])
+def test_a_passage_of_many_documents_is_spread_over_small_shards(spark, monkeypatch, module, check):
+    p, limit = module.PASSAGES, 2000
+
+    def classes(units, starts):
+        assert len(units) < 2 * limit
+        return p.classes(units, starts)
+
+    monkeypatch.setattr(module, "PASSAGES", dataclasses.replace(p, classes=classes, shard_units=limit))
+    shared = prose(1, 60)
+    rows = [(i, f"{prose(100 + i, 45)} {shared} {prose(300 + i % 40, 45)}") for i in range(120)]
+    rows += [(7, rows[50][1]), (None, rows[3][1]), (130, f"{shared} {shared}")]
+    check(spark.createDataFrame(rows, "doc_id bigint, text string"), rows, spark.createDataFrame([], "doc_id bigint, text string"))
+
+
 def test_near_duplicates(docs, rows, empty):
     sets = []
     for _, text, *_ in rows:
