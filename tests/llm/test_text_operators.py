@@ -231,11 +231,30 @@ def test_hidden_markov_scores(docs, rows, empty):
     assert hidden_markov.score_texts(docs, empty).count() == len(rows)
 
 
+def test_states_learn_every_word_of_a_large_vocabulary(spark):
+    # Two made-up topics; none of their 24,000 words occurs twice.
+    texts = [" ".join(f"{topic}{n + i}" for i in range(100)) for topic in "ab" for n in range(0, 12_000, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = hidden_markov.token_counts(docs)
+    words = hidden_markov.word_hashes([" ".join(texts[:120]).encode()], hidden_markov.NOT_SPACE, fold_case=True)[0].view(np.int64)
+    first = spark.createDataFrame([(w,) for w in words.tolist()], "word bigint").withColumn("a", F.lit(True))
+    size, states = 24_000 + 240 + 24_001 + 1, hidden_markov.STATES
+    # The first state prefers the words of the first topic a little.
+    emissions = counts.join(first, "word", "left").select(
+        "word", "n", *[((F.when(F.col("a"), 1.2).otherwise(1.0) if k == 0 else F.lit(1.0)) / size).alias(c) for k, c in enumerate(hidden_markov.NAMES)])
+    moves = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
+    learned, *_ = hidden_markov.baum_welch(hidden_markov.token_slices(docs), emissions, np.full(states, 1 / states), moves, size)
+    got = learned.toPandas().set_index("word")
+    assert len(got) == 24_001 and np.allclose(got[hidden_markov.NAMES].sum() + 1 / size, 1)
+    ones, others = got.loc[words], got.drop(index=words)
+    assert (ones["s0"] > ones["s1"]).all() and (others["s0"] < others["s1"]).all()
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     rng = np.random.default_rng(1)
     emits = rng.random((4, hidden_markov.STATES))
-    model = hidden_markov.first_model(np.arange(3, dtype=np.uint64), np.ones(3, np.int64), 0)
-    model.emits = emits / emits.sum(axis=0)
+    start, moves = rng.random(hidden_markov.STATES), rng.random((hidden_markov.STATES, hidden_markov.STATES))
+    model = hidden_markov.Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
     seen = np.array([0, 2, 1])
     paths = np.einsum("a,a,ab,b,bc,c->", model.start, model.emits[0], model.moves, model.emits[2], model.moves, model.emits[1])
     assert np.isclose(model.forward(seen, np.array([0]), np.array([3]))[0], np.log(paths))
