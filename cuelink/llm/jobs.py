@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuelink.llm import (
-    decontamination, hidden_markov, line_dedup, minhash_dedup, passage_dedup, quality_rules, segmentation, sharding,
-    substring_dedup, toxicity,
+    decontamination, hidden_markov, licenses, line_dedup, minhash_dedup, passage_dedup, quality_rules, segmentation,
+    sharding, substring_dedup, toxicity,
 )
 
 
@@ -94,3 +94,16 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return hidden_markov.score_texts(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license names and notices every document holds; score is the share of the most complete one."""
+    found = licenses.scan_licenses(table(spark, folder, "documents"))
+    places, named, noticed = F.col("phrases.first_word"), F.col("phrases.label"), F.col("notices.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, noticed)), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
