@@ -32,16 +32,28 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def current_lines_with_match(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every id's current line beside its best-match song, similarity and key.
+    """Every id's current line beside its best-match song, similarity and key."""
+    return current_of(lines_with_match(reports, lookup, catalog))
 
-    Both choices are arg-min aggregates over the same scored lines, so one
-    two-phase aggregate by id computes them together: one shuffle, no join.
+
+def lines_with_match(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every report line (non-NULL id), whole, beside its own best candidate song."""
+    from cuelink.operators import matching
+    from cuelink.operators.quality import REPORT_COLUMNS
+
+    carry = tuple(c for c in REPORT_COLUMNS if c not in (ID, "input_title", "input_writers", "received_at"))
+    return matching.line_bests(reports, lookup, catalog, carry=carry)
+
+
+def current_of(scored: DataFrame) -> DataFrame:
+    """The current line and the best-match song of every id of :func:`lines_with_match`.
+
+    Both choices are arg-min aggregates over the same lines, so one two-phase
+    aggregate by id computes them together: one shuffle, no join.
     """
     from cuelink.operators import matching
     from cuelink.operators.quality import CURRENT_LINE_ORDER, REPORT_COLUMNS
 
-    carry = tuple(c for c in REPORT_COLUMNS if c not in (ID, "input_title", "input_writers", "received_at"))
-    scored = matching.line_bests(reports, lookup, catalog, carry=carry)
     per_id = scored.groupBy(ID).agg(
         first_of(scored, matching.WINNER_ORDER, ["database_song_code", "similarity", "my_lookup_key"]).alias("_w"),
         first_of(scored, CURRENT_LINE_ORDER, [c for c in REPORT_COLUMNS if c != ID]).alias("_c"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
+from cuelink.operators import skew
 from cuelink.sources.schemas import ID
 
 
@@ -74,13 +75,21 @@ def block_candidates(reports: DataFrame, lookup: DataFrame) -> DataFrame:
     key hits nothing gives one row with a NULL code.
     """
     keyed = keyed_reports(reports).select(ID, "my_lookup_key").distinct()
-    pairs = lookup_pairs(lookup)
-    joined = keyed.join(pairs, keyed["my_lookup_key"] == pairs["lookup_key"], "left")
+    joined = skew.salted_key_join(
+        keyed, lookup_pairs(lookup), "my_lookup_key", "lookup_key", line_hot_keys(reports, lookup), [ID]
+    )
     return joined.select(ID, "my_lookup_key", "lookup_song_code")
 
 
+def line_hot_keys(reports: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The keys on which most (report line, code) pairs meet, for salting a join of lines and codes."""
+    from cuelink.operators.quality import lookup_key_codes, report_key_counts
+
+    return skew.hot_keys(report_key_counts(reports, require_id=True), lookup_key_codes(lookup))
+
+
 def attach_catalog(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Candidates with the catalog title and writers of their code, or NULLs."""
+    """Distinct candidates with each catalog title and writers of their code, or NULLs."""
     songs = catalog.select(
         "database_song_code", "database_song_title", "database_song_writers"
     ).distinct()
@@ -94,4 +103,4 @@ def attach_catalog(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
         "database_song_code",
         "database_song_title",
         "database_song_writers",
-    ).distinct()
+    )

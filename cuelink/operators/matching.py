@@ -11,13 +11,14 @@ candidates exactly (see :func:`merge_winners`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
 from cuelink.operators import skew
-from cuelink.operators.blocking import candidate_songs, keyed_reports
-from cuelink.operators.frames import asc, desc, pick_first, positive_sum, top_n_per_group
+from cuelink.operators.blocking import candidate_songs, keyed_reports, line_hot_keys
+from cuelink.operators.frames import asc, desc, materialize, pick_first, positive_sum, top_n_per_group
+from cuelink.operators.quality import lookup_key_codes
 from cuelink.sources.schemas import BEST_MATCH_COLUMNS, ID
 from cuelink.sources.tables import POSITION
 
@@ -49,49 +50,12 @@ def winner_columns(df: DataFrame) -> list[str]:
 def scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (report line, candidate song) pair with its similarity and distance.
 
-    Report lines are cut to the columns scoring needs and their writers are
-    cleaned once per line; catalog tokens are made once per song, before the
-    key join multiplies rows.  A line without a hit keeps one empty
-    candidate, which scores 0 and distance 999 by the NULL rules.
+    Lines meet the scored candidates of their title and writers; a line
+    without a hit keeps one empty candidate, which scores 0 and distance 999
+    by the NULL rules.
     """
-    cols = [ID, "input_title", "input_writers", "received_at", "my_lookup_key"]
-    keyed = keyed_reports(reports)
-    if POSITION in keyed.columns:
-        cols.append(POSITION)
-    rows = keyed.select(*cols).withColumn(
-        "cleaned_writers", text.clean_input_writers("input_writers")
-    )
-    songs = candidate_songs(lookup, catalog)
-    # Null-safe equality: no NOT NULL filter on the key is inferred and pushed
-    # down to run the key rules twice; index keys are never NULL.
-    hot = _hot_keys(reports, lookup)
-    pairs = skew.salted_key_join(
-        rows, songs, "my_lookup_key", "lookup_key", hot, [ID, "input_title", "received_at"]
-    )
-    return pairs.withColumns(
-        {
-            "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
-            "distance": text.title_distance("input_title", "database_song_title"),
-        }
-    )
-
-
-# Session setting for salting hot blocking keys: "true", "false" or "auto"
-# (the default), which salts on sessions with at least SALT_MIN_CORES cores.
-# Finding hot keys costs one pass over the distinct titles, which pays off
-# once a hot key's pairs would otherwise keep one of many cores busy alone.
-SALT_HOT_KEYS = "spark.cuelink.saltHotKeys"
-SALT_MIN_CORES = 64
-
-
-def _hot_keys(reports: DataFrame, lookup: DataFrame):
-    spark = reports.sparkSession
-    mode = spark.conf.get(SALT_HOT_KEYS, "auto").lower()
-    if reports.isStreaming or mode == "false":
-        return None
-    if mode == "auto" and spark.sparkContext.defaultParallelism < SALT_MIN_CORES:
-        return None
-    return skew.hot_keys(reports, lookup)
+    cols = [ID, "received_at", *([POSITION] if POSITION in reports.columns else [])]
+    return on_lines(reports.select(*cols, *_PROBE), scored_probes(reports, lookup, catalog))
 
 
 def pick_winners(scored: DataFrame) -> DataFrame:
@@ -109,66 +73,87 @@ PROBE_ORDER = (
     asc("database_song_writers"),
 )
 _PROBE = ("input_title", "input_writers")
-_PROBE_KEEP = (
-    "database_song_code",
-    "database_song_title",
-    "database_song_writers",
-    "similarity",
-    "distance",
-)
+_SONG = ("database_song_code", "database_song_title", "database_song_writers")
+_PROBE_KEEP = (*_SONG, "similarity", "distance")
 
 
-def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The best candidate of every distinct (title, writers) of the report lines.
+def scored_probes(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every distinct (title, writers) of the report lines with each of its candidate songs, scored.
 
     A line's candidates and their scores depend only on its title (through
-    the key) and its writers, so lines sharing both share their best
-    candidate.  Deduplicating first collapses a title sent a million times
-    to its distinct writer spellings, on the map side, before the key join;
-    keys, writer scores and edit distances are computed once per distinct
-    pair.  Grouping by the key as well keeps the choice on the partitions
-    of the key join.
+    the key) and its writers.  Deduplicating first collapses a title sent a
+    million times to its distinct writer spellings, on the map side, before
+    the key join; keys, writer scores and edit distances are computed once
+    per distinct pair.
     """
-    probes = reports.where(F.col(ID).isNotNull()).select(*_PROBE).distinct()
-    keyed = probes.withColumns(
+    probes = materialize(reports.where(F.col(ID).isNotNull()).select(*_PROBE).distinct().withColumns(
         {
             "my_lookup_key": text.title_key("input_title"),
             "cleaned_writers": text.clean_input_writers("input_writers"),
         }
-    )
+    ))
+    per_key = probes.groupBy(F.col("my_lookup_key").alias("key")).agg(F.count(F.lit(1)).alias("report_rows"))
+    hot = skew.hot_keys(per_key, lookup_key_codes(lookup))
     songs = candidate_songs(lookup, catalog)
-    hot = _hot_keys(reports, lookup)
-    pairs = skew.salted_key_join(keyed, songs, "my_lookup_key", "lookup_key", hot, list(_PROBE)).withColumns(
+    return skew.salted_key_join(probes, songs, "my_lookup_key", "lookup_key", hot, _PROBE).withColumns(
         {
             "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
             "distance": text.title_distance("input_title", "database_song_title"),
         }
     )
-    return pick_first(pairs, ["my_lookup_key", *_PROBE], PROBE_ORDER, list(_PROBE_KEEP))
 
 
-def line_bests(
-    reports: DataFrame, lookup: DataFrame, catalog: DataFrame, carry: tuple[str, ...] = ()
+def on_lines(lines: DataFrame, per_probe: DataFrame) -> DataFrame:
+    """Report lines (non-NULL id) with what was found for their title and writers, NULLs equal.
+
+    A pair holding a large share of the lines is split by adaptive execution.
+    """
+    found = per_probe.withColumnsRenamed({"input_title": "_t", "input_writers": "_w"})
+    lines = lines.where(F.col(ID).isNotNull())
+    on = lines["input_title"].eqNullSafe(found["_t"]) & lines["input_writers"].eqNullSafe(found["_w"])
+    return lines.join(found, on).drop("_t", "_w")
+
+
+def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The best candidate of every distinct (title, writers) of the report lines.
+
+    Also tells whether the key hit the index (hit) and how many candidates
+    have a catalog row (candidates_with_song).
+    """
+    pairs = scored_probes(reports, lookup, catalog)
+    return pick_first(pairs, ["my_lookup_key", *_PROBE], PROBE_ORDER, list(_PROBE_KEEP), [
+        F.max(F.col("lookup_song_code").isNotNull()).alias("hit"),
+        F.count("database_song_code").alias("candidates_with_song"),
+    ])
+
+
+def leading_candidates(
+    reports: DataFrame, lookup: DataFrame, catalog: DataFrame, order: tuple[Column, ...]
 ) -> DataFrame:
-    """Every report line (non-NULL id) with its best candidate song.
+    """Every candidate of an id that none of the id's candidates precedes by ``order``.
 
-    Lines meet their pair's best candidate in an equi-join on (title,
-    writers), NULLs equal; a pair holding a large share of the lines is
-    split by adaptive execution, and the result needs one more shuffle, by
-    id, to pick winners.
+    One row per line spelling (title, writers) and song, with the spelling's
+    earliest arrival.  Only the leading candidates of each spelling are
+    joined to the ids.
     """
+
+    def leading(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
+        place = F.rank().over(Window.partitionBy(*by).orderBy(*order))
+        return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+    per_probe = leading(scored_probes(reports, lookup, catalog), _PROBE)
+    lines = reports.groupBy(ID, *_PROBE).agg(F.min("received_at").alias("received_at"))
+    return leading(on_lines(lines, per_probe.select("my_lookup_key", *_PROBE, *_PROBE_KEEP)), (ID,))
+
+
+def line_bests(
+    reports: DataFrame, lookup: DataFrame, catalog: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every report line (non-NULL id) with its best candidate song."""
     cols = [ID, "input_title", "input_writers", "received_at", *carry]
     if POSITION in reports.columns:
         cols.append(POSITION)
-    lines = reports.where(F.col(ID).isNotNull()).select(*cols)
-    best = probe_bests(reports, lookup, catalog).select(
-        F.col("input_title").alias("_t"),
-        F.col("input_writers").alias("_w"),
-        "my_lookup_key",
-        *_PROBE_KEEP,
-    )
-    on = lines["input_title"].eqNullSafe(best["_t"]) & lines["input_writers"].eqNullSafe(best["_w"])
-    return lines.join(best, on).drop("_t", "_w")
+    return on_lines(reports.select(*cols), probe_bests(reports, lookup, catalog))
 
 
 def winners(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -227,11 +212,8 @@ def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
         .select("lookup_key", "database_song_code", "database_song_writers", "writer_tokens")
         .distinct()
     )
-    # Null-safe equality infers no NOT NULL filter on the key, which would be
-    # pushed down and run the key rules twice; index keys are never NULL.
-    hot = _hot_keys(reports, lookup)
     pairs = skew.salted_key_join(
-        lines, songs, "my_lookup_key", "lookup_key", hot, [ID, "input_writers"], how="inner"
+        lines, songs, "my_lookup_key", "lookup_key", line_hot_keys(reports, lookup), [ID, "input_writers"], how="inner"
     )
     scored = pairs.select(
         ID,
@@ -245,36 +227,48 @@ def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
 
 def title_distances(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """The title edit distance of every candidate pair that has a catalog row."""
-    return (
-        scored_candidates(reports, lookup, catalog)
+    lines = keyed_reports(reports.select(ID, "input_title").distinct())
+    songs = (
+        candidate_songs(lookup, catalog)
         .where(F.col("database_song_code").isNotNull())
-        .select(ID, "database_song_code", "input_title", "database_song_title", "distance")
+        .select("lookup_key", "database_song_code", "database_song_title")
         .distinct()
     )
+    pairs = skew.salted_key_join(
+        lines, songs, "my_lookup_key", "lookup_key", line_hot_keys(reports, lookup), [ID, "input_title"], how="inner"
+    )
+    distance = text.title_distance("input_title", "database_song_title")
+    # An index can list a code under several repaired forms of one key.
+    return pairs.select(ID, "database_song_code", "input_title", "database_song_title", distance.alias("distance")).distinct()
+
+
+def top_scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every candidate song with an id's highest writer score, however far its title is.
+
+    The song that :func:`best_match` chooses is one of them.  An id whose
+    lines hit nothing keeps one empty candidate per title.
+    """
+    top = leading_candidates(reports, lookup, catalog, (F.desc("similarity"),))
+    return top.select(
+        ID, "input_title", "my_lookup_key", *_SONG, F.col("similarity").alias("max_similarity")
+    ).distinct()
+
+
+def tied_songs(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
+    """An id's candidates with its highest similarity and, among those, its lowest distance."""
+    return leading_candidates(reports, lookup, catalog, (F.desc("similarity"), F.asc("distance")))
 
 
 def ambiguous_matches(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids whose winner ties with another song on similarity and distance.
 
-    Within the winner's (similarity, distance) group the winner's code is the
-    least non-NULL code, so one pass per (id, similarity, distance) and one
-    arg-min per id give the answer without joining back.
+    The winner's code is the least of the tied codes.
     """
-    groups = (
-        scored_candidates(reports, lookup, catalog)
-        .groupBy(ID, "similarity", "distance")
-        .agg(
-            F.countDistinct("database_song_code").alias("tied_codes"),
-            F.min("database_song_code").alias("database_song_code"),
-        )
+    tied = tied_songs(reports, lookup, catalog).groupBy(ID, "similarity", "distance").agg(
+        F.countDistinct("database_song_code").alias("tied_codes"),
+        F.min("database_song_code").alias("database_song_code"),
     )
-    top = pick_first(
-        groups,
-        [ID],
-        [desc("similarity"), asc("distance")],
-        ["database_song_code", "similarity", "distance", "tied_codes"],
-    )
-    return top.where(F.col("tied_codes") >= 2).select(
+    return tied.where(F.col("tied_codes") >= 2).select(
         ID, "database_song_code", "similarity", "distance", "tied_codes"
     )
 
@@ -285,33 +279,33 @@ def tied_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -
     Each distinct song of an id keeps its earliest line, which is what the
     winner order compares after the code.
     """
-    song = ["database_song_code", "database_song_title", "database_song_writers"]
     songs = pick_first(
-        scored_candidates(reports, lookup, catalog), [ID, *song, "similarity", "distance"],
-        [asc("received_at"), asc("input_title")], ["received_at", "input_title"],
+        tied_songs(reports, lookup, catalog).where(F.col("database_song_code").isNotNull()),
+        [ID, *_SONG, "similarity", "distance"], [asc("received_at"), asc("input_title")], ["received_at", "input_title"],
     )
     per_id = Window.partitionBy(ID)
-    score_rank = F.rank().over(per_id.orderBy(F.desc("similarity"), "distance"))
-    tied = songs.withColumn("_rank", score_rank).where((F.col("_rank") == 1) & F.col("database_song_code").isNotNull())
     order = [F.col(t.expr).asc_nulls_last() for t in WINNER_ORDER[2:]]
-    marked = tied.select(
-        ID, *song, "similarity", "distance", (F.row_number().over(per_id.orderBy(*order)) == 1).alias("chosen"),
+    marked = songs.select(
+        ID, *_SONG, "similarity", "distance", (F.row_number().over(per_id.orderBy(*order)) == 1).alias("chosen"),
         (F.min("database_song_code").over(per_id) != F.max("database_song_code").over(per_id)).alias("_tie"),
     )
     return marked.where("_tie").drop("_tie")
 
 
 def match_margin(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How far each matched id's winner is ahead of the best candidate of another song."""
-    scored = scored_candidates(reports, lookup, catalog)
-    keep = ["similarity", "distance", "received_at", "input_title", "database_song_title", "database_song_writers"]
-    per_code = pick_first(scored, [ID, "database_song_code"], WINNER_ORDER, keep)
-    order = []
-    for term in WINNER_ORDER:
-        c = F.col(term.expr)
-        order.append(c.desc_nulls_last() if term.descending else c.asc_nulls_last())
-    # The NULL-code group can sit between the winner and the runner-up, so
-    # the first three songs of an id are enough.
+    """How far each matched id's winner is ahead of the best candidate of another song.
+
+    The NULL code can sit between the winner and the runner-up, so the first
+    three codes of an id are enough.  Each of them is among the first three of
+    one of the id's title and writer spellings, so only those meet the ids.
+    """
+    order = [F.desc("similarity"), F.asc("distance"), F.col("database_song_code").asc_nulls_last()]
+    keep = ["similarity", "distance"]
+    scored = scored_probes(reports, lookup, catalog)
+    per_probe = pick_first(scored, [*_PROBE, "database_song_code"], PROBE_ORDER[:2], keep)
+    lines = reports.select(ID, *_PROBE).distinct()
+    found = on_lines(lines, top_n_per_group(per_probe, _PROBE, order, 3, "_rn").drop("_rn"))
+    per_code = pick_first(found, [ID, "database_song_code"], PROBE_ORDER[:2], keep)
     top3 = top_n_per_group(per_code, [ID], order, 3, "_rn")
     ranked = top3.groupBy(ID).agg(
         F.min(F.when(F.col("_rn") == 1, F.struct("database_song_code", "similarity", "distance"))).alias("w"),
@@ -359,8 +353,7 @@ def unmatched_reports(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
     index key equals any of its keys; ``not_in_catalog``: candidate codes
     exist but none has a catalog row.
     """
-    scored = scored_candidates(reports, lookup, catalog)
-    win = pick_winners_with(scored, [F.max(F.col("lookup_song_code").isNotNull()).alias("_hit")])
+    win = pick_winners_with(line_bests(reports, lookup, catalog), [F.max("hit").alias("_hit")])
     lines = (
         reports.where(F.col(ID).isNotNull())
         .groupBy(F.col(ID).alias("_lid"))

@@ -3,13 +3,12 @@
 A key's work is its lines times its codes.  Adaptive execution splits a
 join partition whose input is large, but a key with moderate input and a
 large fan-out (thousands of lines, dozens of codes) still produces all its
-pairs in one task.  Here the pairs per key are counted cheaply first (lines
-per distinct title, codes per index key), the keys holding more than a fair
-share of all pairs are salted: their lines spread over ``s`` salts by a hash
-and their index rows are repeated once per salt, so each (key, salt) makes
-about a fair share.  The list of hot keys is bounded by construction (at
-most ``2 * partitions`` keys can each exceed ``total / (2 * partitions)``),
-so it is small enough to broadcast.  Results are the same as the plain join.
+pairs in one task.  So the pairs per key are counted first, and every key with
+more than a thousandth of all pairs is salted: its lines spread over ``s``
+salts by a hash and its index rows are repeated once per salt, so each (key,
+salt) makes about a thousandth.  Fewer than a thousand keys can exceed that
+share, so their list is small enough to broadcast at any size of the tables.
+Results are the same as those of the plain join.
 """
 
 from __future__ import annotations
@@ -17,42 +16,26 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuelink.operators.quality import lookup_key_codes, report_key_counts
-
 SALT = "_salt"
+PARTS = 1000
 
 
-def hot_keys(
-    reports: DataFrame, lookup: DataFrame, partitions: int | None = None, min_pairs: int = 10_000
-) -> DataFrame | None:
-    """Blocking keys worth salting, with their number of salts, or None if none are.
+def hot_keys(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """(_hot_key, _salts): the keys that make more than their share of the pairs.
 
-    A key is hot when its candidate pairs exceed ``total / (2 * partitions)``
-    and ``min_pairs``; it gets enough salts to bring each part down to that
-    share, at most ``partitions``.
+    ``lines`` has (key, report_rows) and ``codes`` (lookup_key, lookup_codes),
+    one row per key each.
     """
-    spark = reports.sparkSession
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = report_key_counts(reports, require_id=True)
-    codes = lookup_key_codes(lookup)
-    pairs = counts.join(codes, counts["key"] == codes["lookup_key"]).select(
+    pairs = lines.join(codes, lines["key"] == codes["lookup_key"]).select(
         "key", (F.col("report_rows") * F.col("lookup_codes")).alias("pairs")
     )
-    total = pairs.agg(F.sum("pairs")).first()[0] or 0
-    share = max(total / (2 * partitions), min_pairs)
-    top = (
-        pairs.where(F.col("pairs") > share)
-        .orderBy(F.col("pairs").desc())
-        .limit(2 * partitions)
-        .collect()
-    )
-    if not top:
-        return None
-    rows = [(r["key"], min(partitions, max(2, math.ceil(r["pairs"] / share)))) for r in top]
-    return spark.createDataFrame(rows, "_hot_key string, _salts int")
+    share = (pairs.agg(F.sum("pairs")).first()[0] or 0) / PARTS
+    top = pairs.where(F.col("pairs") > share).collect()
+    rows = [(r["key"], math.ceil(r["pairs"] / share)) for r in top]
+    return lines.sparkSession.createDataFrame(rows, "_hot_key string, _salts int")
 
 
 def salted_key_join(
@@ -60,35 +43,24 @@ def salted_key_join(
     right: DataFrame,
     left_key: str,
     right_key: str,
-    hot: DataFrame | None,
+    hot: DataFrame,
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
     """Join ``left`` to ``right`` on key (NULLs never match), salting hot keys.
 
     ``spread_by`` are left columns whose hash spreads a hot key's rows over
-    its salts.  Without hot keys this is the plain null-safe key join.
+    its salts.
     """
-    on: Column = left[left_key].eqNullSafe(right[right_key])
-    if hot is None:
-        return left.join(right, on, how)
-    hot_b = F.broadcast(hot)
-    lh = left.join(hot_b, left[left_key] == hot_b["_hot_key"], "left")
-    lh = lh.withColumn(
-        SALT,
-        F.when(
-            F.col("_salts").isNotNull(),
-            F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col("_salts")),
-        ).otherwise(F.lit(0)).cast("int"),
+    hot = F.broadcast(hot)
+    salts = F.coalesce("_salts", F.lit(1))
+    # Null-safe equality: no NOT NULL filter on the key is inferred and pushed
+    # down to run the key rules twice; the right side has no NULL keys.
+    spread = left.join(hot, left[left_key].eqNullSafe(hot["_hot_key"]), "left").withColumn(
+        SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int")
+    ).drop("_hot_key", "_salts")
+    repeated = right.join(hot, right[right_key] == hot["_hot_key"], "left").withColumn(
+        "_rsalt", F.explode(F.sequence(F.lit(0), salts - 1))
     ).drop("_hot_key", "_salts")
-    rh = right.join(hot_b, right[right_key] == hot_b["_hot_key"], "left")
-    rh = rh.withColumn(
-        SALT,
-        F.explode(
-            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    ).drop("_hot_key", "_salts").withColumnRenamed(SALT, "_rsalt")
-    joined = lh.join(rh, lh[left_key].eqNullSafe(rh[right_key]) & (lh[SALT] == rh["_rsalt"]), how)
-    return joined.drop(SALT, "_rsalt")
+    on = spread[left_key].eqNullSafe(repeated[right_key]) & (spread[SALT] == repeated["_rsalt"])
+    return spread.join(repeated, on, how).drop(SALT, "_rsalt")

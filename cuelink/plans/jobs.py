@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuelink.functions import text
-from cuelink.operators import analytics, approx, blocking, evaluation, graph, learning, matching, quality
+from cuelink.operators import (
+    analytics, approx, blocking, evaluation, graph, learning, matching, quality, recovery, statements,
+)
+from cuelink.operators.frames import materialize
 from cuelink.plans import incremental, linkage
 from cuelink.streaming import jobs as streams
 from cuelink.session import work_dir
 from cuelink.sources import tables as src
 from cuelink.sources.schemas import ID
+from cuelink.sources.versions import VersionedTable
 
 
 def load(spark: SparkSession, root: str, name: str, position: bool = False) -> DataFrame:
@@ -126,6 +130,11 @@ def best_match(spark: SparkSession, root: str) -> DataFrame:
     return matching.best_match(*linkage_inputs(spark, root))
 
 
+def keep_max_score(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate song with its id's highest writer score."""
+    return matching.top_scored_candidates(*linkage_inputs(spark, root))
+
+
 def ambiguous_matches(spark: SparkSession, root: str) -> DataFrame:
     return matching.ambiguous_matches(*linkage_inputs(spark, root))
 
@@ -179,6 +188,14 @@ def gold_disagreements(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.gold_disagreements(*_sampled_winners_and_sample(spark, root))
 
 
+def wrong_match_causes(spark: SparkSession, root: str) -> DataFrame:
+    """The step at which the linkage lost the right song of each missed sample row."""
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    sample = load(spark, root, "matched_sample")
+    candidates = materialize(matching.scored_candidates(evaluation.sampled(reports, sample), lookup, catalog))
+    return evaluation.wrong_match_causes(matching.pick_winners(candidates), candidates, catalog, sample)
+
+
 def gold_key_fidelity(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.gold_key_fidelity(load(spark, root, "matched_sample"))
 
@@ -273,6 +290,35 @@ def unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
     return matching.unmatched_reports(reports, lookup, catalog)
 
 
+def recover_unmatched_reports(spark: SparkSession, root: str) -> DataFrame:
+    """A song for ids that the index left without one: a near title and a matching writer."""
+    found = recovery.recover_unmatched(*linkage_inputs(spark, root))
+    return found.select(
+        ID, "input_title", "database_song_code", "database_song_title", "database_song_writers",
+        "similarity", "distance", "key_distance",
+    )
+
+
+def monthly_usage_statement(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Plays per licensee, month of play and song, stored by month.
+
+    Under ``output``, rejected lines go to ``quarantine`` with their reason and
+    the statement to ``statement``.  Both are versioned tables: a rerun writes
+    new versions whole and then replaces the current ones in one step.
+    """
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    output = output or work_dir(spark, "monthly_usage_statement")
+    rejected = statements.rejected_lines(reports)
+    VersionedTable(spark, f"{output}/quarantine", rejected.schema).write(rejected, "rejected")
+    found = statements.monthly_statement(reports, lookup, catalog)
+    return VersionedTable(spark, f"{output}/statement", found.schema).write(found, "statement", ("month",))
+
+
+def statement_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """What late and corrected lines changed in the statement months closed by October 2025."""
+    return statements.statement_adjustments(*linkage_inputs(spark, root), incremental.DEFAULT_CUTOFF)
+
+
 def matched_plays_by_song(spark: SparkSession, root: str) -> DataFrame:
     return analytics.matched_plays_by_song(matched_current_lines(spark, root))
 
@@ -326,6 +372,12 @@ def merge_match_results(spark: SparkSession, root: str) -> DataFrame:
     return incremental.merge_match_results(spark, reports, lookup, catalog, path)
 
 
+def match_table_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Which song each id had from when to when; ``table`` names the folder of an earlier run to go on with."""
+    table = table or work_dir(spark, "match_table_history")
+    return incremental.match_table_history(spark, *linkage_inputs(spark, root), table)
+
+
 def match_result_changes(spark: SparkSession, root: str) -> DataFrame:
     return incremental.match_result_changes(*linkage_inputs(spark, root))
 
@@ -376,12 +428,20 @@ def writer_collaboration_components(spark: SparkSession, root: str) -> DataFrame
 # Learning from the hand-matched sample --------------------------------------------
 
 
-def match_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
+def match_acceptance_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """How likely each id's song is right; the model and its quality are stored under ``model_dir``."""
     reports, lookup, catalog = linkage_inputs(spark, root)
-    model_dir = work_dir(spark, "acceptance_model")
+    model_dir = model_dir or work_dir(spark, "acceptance_model")
     return learning.match_acceptance_model(reports, lookup, catalog, load(spark, root, "matched_sample"), model_dir)
 
 
+def match_acceptance_quality(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How well that model judges ids it did not see; the judged rows are stored under ``folder``."""
+    reports, lookup, catalog = linkage_inputs(spark, root)
+    folder = folder or work_dir(spark, "acceptance_quality")
+    return learning.match_acceptance_quality(reports, lookup, catalog, load(spark, root, "matched_sample"), folder)
+
+
 def learn_score_weights(spark: SparkSession, root: str) -> DataFrame:
     reports, lookup, catalog = linkage_inputs(spark, root)
     return learning.learn_score_weights(reports, lookup, catalog, load(spark, root, "matched_sample"))

@@ -133,32 +133,27 @@ def stream_match_reports(
 ) -> DataFrame:
     """Keep a per-id match table current as lines arrive; returns the table.
 
-    The winner of an id is a streaming arg-min aggregate kept in Spark's
-    state store; every batch emits the ids whose winner changed, and they
-    are written as that batch's upserts.  The table is the latest upsert of
-    every id.
+    Every batch is linked like any table and stores the winners of its ids.
+    The winner of an id over several batches is the first of theirs, so the
+    order of arrival does not matter and a replayed batch changes nothing.
     """
-    lines = load_usage_reports(report_stream(spark, source))
-    win = matching.pick_winners(matching.scored_candidates(lines, lookup, catalog))
-    cols = list(schemas.BEST_MATCH_COLUMNS)
     updates = f"{work}/updates"
+    # A winner holds a report line's text and arrival and its song.
+    types = {f.name: f.dataType.simpleString() for f in schemas.USAGE_REPORTS}
+    types |= {"similarity": "int", "distance": "int"}
+    columns = (*schemas.BEST_MATCH_COLUMNS, "input_writers", "received_at")
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(*cols), updates, batch_id)
+    def store_winners(batch: DataFrame, batch_id: int) -> None:
+        found = matching.winners(load_usage_reports(batch), lookup, catalog)
+        _write_batch(found.select(*columns), updates, batch_id)
 
+    _start_table(spark, updates, schema)
     run_until_caught_up(
-        win.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        report_stream(spark, source).writeStream.foreachBatch(store_winners)
         .option("checkpointLocation", f"{work}/progress")
     )
-    return current_match_table(spark, updates)
-
-
-def current_match_table(spark: SparkSession, updates: str) -> DataFrame:
-    """The latest upsert of every id."""
-    stored = spark.read.parquet(updates)
-    latest = pick_first(stored, [schemas.ID], [desc("batch")], [c for c in schemas.BEST_MATCH_COLUMNS])
-    return latest.select(*schemas.BEST_MATCH_COLUMNS)
+    return matching.pick_winners(_stored(spark, updates, schema)).select(*schemas.BEST_MATCH_COLUMNS)
 
 
 # Daily plays with a closing time -----------------------------------------------

@@ -86,29 +86,48 @@ def test_title_distances_match_plain_rules(spark, folder):
         assert row.distance == want, (row.input_title, row.database_song_title)
 
 
-def test_salting_hot_keys_changes_nothing(spark, folder):
-    from compare import rows
+def test_salting_spreads_a_hot_key_and_changes_nothing(spark):
+    from pyspark.sql import functions as F
 
-    from cuelink.operators import matching
+    from cuelink.operators import skew
 
-    results = {}
-    for mode in ("false", "true"):
-        spark.conf.set(matching.SALT_HOT_KEYS, mode)
-        try:
-            results[mode] = [
-                rows(getattr(jobs, name)(spark, folder).toPandas())
-                for name in ("best_match", "writer_score", "title_distance", "ambiguous_matches", "match_margin")
-            ]
-        finally:
-            spark.conf.unset(matching.SALT_HOT_KEYS)
-    assert results["true"] == results["false"]
+    # One key makes almost all pairs; NULL keys match nothing.
+    left = spark.createDataFrame([("hot", i) for i in range(3000)] + [("cold", 1), (None, 2)], "k string, line int")
+    right = spark.createDataFrame([("hot", i) for i in range(40)] + [("cold", 7), ("other", 8)], "key string, code int")
+    counts = left.groupBy(F.col("k").alias("key")).agg(F.count(F.lit(1)).alias("report_rows"))
+    codes = right.groupBy(F.col("key").alias("lookup_key")).agg(F.count(F.lit(1)).alias("lookup_codes"))
+    hot = skew.hot_keys(counts, codes)
+    assert [(r["_hot_key"], r["_salts"]) for r in hot.collect()] == [("hot", skew.PARTS)]
+    for how in ("left", "inner"):
+        joined = skew.salted_key_join(left, right, "k", "key", hot, ["line"], how=how)
+        plain = left.join(right, left["k"] == right["key"], how)
+        assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    spread = spark.range(3000).select(F.pmod(F.xxhash64("id"), F.lit(skew.PARTS)).alias("salt")).distinct().count()
+    assert spread > skew.PARTS / 2
+
+
+def test_no_pairs_no_hot_keys(spark):
+    from cuelink.operators import skew
 
+    lines = spark.createDataFrame([("a", 1)], "key string, report_rows bigint")
+    codes = spark.createDataFrame([("b", 1)], "lookup_key string, lookup_codes bigint")
+    assert skew.hot_keys(lines, codes).count() == 0
 
-def test_hot_keys_are_found(spark, small):
-    from cuelink.operators import skew
 
-    reports, lookup, _ = jobs.linkage_inputs(spark, small)
-    hot = skew.hot_keys(reports, lookup, partitions=8, min_pairs=1)
-    assert hot is not None
-    keys = {r["_hot_key"]: r["_salts"] for r in hot.collect()}
-    assert len(keys) <= 16 and all(2 <= s <= 8 for s in keys.values())
+def test_title_distance_covers_every_candidate_song(spark, folder):
+    got = jobs.title_distance(spark, folder).toPandas()
+    pairs = brute.candidates(*(_pandas(spark, folder, n) for n in ("usage_reports", "title_lookup", "song_codes")))
+    want = {(rid, c[2], c[4], c[5]) for rid, cands in pairs.items() for c in cands if c[2] is not None}
+    have = [tuple(map(brute.none, r[:4])) for r in got.itertuples(index=False)]
+    assert len(have) == len(want) and set(have) == want
+
+
+def test_top_scored_candidates(spark, folder):
+    got = jobs.keep_max_score(spark, folder).toPandas()
+    pairs = brute.candidates(*(_pandas(spark, folder, n) for n in ("usage_reports", "title_lookup", "song_codes")))
+    want = set()
+    for rid, cands in pairs.items():
+        top = max(c[0] for c in cands)
+        want |= {(rid, c[4], c[7], c[2], c[5], c[6], top) for c in cands if c[0] == top}
+    have = [tuple(map(brute.none, r)) for r in got.itertuples(index=False)]
+    assert len(have) == len(want) and set(have) == want
