@@ -1,7 +1,9 @@
 """Groups of near-duplicates from shared buckets, without comparing all pairs of a bucket.
 
-Items that share a bucket may be alike.  Each is first compared with the least
-item of its bucket, which joins the many copies of a large group at once.
+Items that share a bucket may be alike.  Each is first compared with the most
+central item of its bucket, the one that shares buckets with the most items.
+It tends to be what the others were copied from, so the many copies of a large
+group join at once, also when they are less like each other.
 Only items that still lie outside their bucket's largest group are then
 compared with the bucket's items of other groups, so no link within a bucket
 is missed.  Fingerprints rule out unlikely pairs before the exact comparison.
@@ -37,14 +39,16 @@ def linked_groups(
     the exact comparison, a function that keeps the true ones of pairs (a, b).
     """
     members = items.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
-    shared = shared.where(F.col("hub") != F.col("_last")).drop("_last")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"))
+    central = members.groupBy("node").agg(F.sum("size").alias("company"))
+    hubs = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("h"))
+    met = members.join(hubs.select("bucket", F.col("h.node").alias("hub")), "bucket")
     prints = stored(items.join(members.select("node").distinct(), "node").select("node", "fingerprint"))
     true_pairs = verified(prints.select("node"))
 
     first = (
-        members.where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        met.where(F.col("node") != F.col("hub")).select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
         .join(prints.select(F.col("node").alias("a"), F.col("fingerprint").alias("fa")), "a")
         .join(prints.select(F.col("node").alias("b"), F.col("fingerprint").alias("fb")), "b")
         .where(alike(F.col("fa"), F.col("fb"))).select("a", "b")
@@ -54,9 +58,9 @@ def linked_groups(
 
     known = prints.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = members.select("bucket", "node").join(known, "node")
-    mixed = placed.groupBy("bucket").agg(
-        F.mode("component").alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi")
-    ).where(F.col("lo") != F.col("hi")).select("bucket", "main")
+    mixed = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")
+    ).where("parts > 1").select("bucket", "main")
     mixed = stored(placed.join(mixed, "bucket"))
     left = mixed.where(F.col("component") != F.col("main")).select(
         "bucket", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("fingerprint").alias("fa"))

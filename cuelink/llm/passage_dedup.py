@@ -23,8 +23,7 @@ LENGTH = 50
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, bounds = word_hashes(texts, NOT_SPACE, fold_case=False)
-    return (hashes >> np.uint64(32)).astype(np.uint32), bounds
+    return word_hashes(texts, NOT_SPACE, fold_case=False)
 
 
 class WaveletMatrix:
@@ -89,8 +88,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Every word under a 50-word passage that also starts in a document with a
     smaller doc_id is removed.  Null texts have no words; rows under one
     doc_id do not count as repeats of each other; ``kept`` is the remaining
-    words, joined by one space.  Words are compared by 32-bit hashes, all 50
-    of a passage at once.
+    words, joined by one space.  Words are compared by 64-bit hashes.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

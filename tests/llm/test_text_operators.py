@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuelink.llm import (
-    decontamination, hidden_markov, line_dedup, minhash_dedup, passage_dedup, quality_rules, segmentation, sharding,
+    decontamination, hidden_markov, line_dedup, linking, minhash_dedup, passage_dedup, quality_rules, segmentation, sharding,
     substring_dedup, toxicity,
 )
 
@@ -76,6 +76,13 @@ def test_repeated_passages(docs, rows, empty):
     assert passage_dedup.without_repeated_passages(empty).count() == 0
 
 
+def test_passages_that_differ_in_one_word_are_not_repeats(spark):
+    # These two words agree in half of their hash.
+    texts = [prose(31, 25) + f" {word} " + prose(32, 24) for word in ("w212294", "w289524")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert table(passage_dedup.without_repeated_passages(rows), "doc_id", "n_words", "n_removed") == [(0, 50, 0), (1, 50, 0)]
+
+
 def test_repeated_strings(docs, rows, empty):
     def place(doc, at):
         return (doc is None, doc or 0, at)
@@ -317,3 +324,27 @@ def test_toxicity_on_held_out_texts(spark, empty):
     right = toxicity.score_documents(docs, model).join(docs, "doc_id").where("doc_id >= 400 and (score >= 0.5) = (toxic = 1)").count()
     assert right >= 190
     assert toxicity.score_documents(empty, toxicity.train(empty, docs)).count() == 0
+
+
+def test_copies_of_one_text_are_not_compared_pairwise(spark):
+    # Every copy lacks other words of the original: like it, but hardly like each other.
+    rng, original = random.Random(6), list(range(100))
+    copies = [[original[k] for k in sorted(rng.sample(original, 80))] for _ in range(150)]
+    sets = dict(enumerate([original, *copies, [900, 901], [901, 900, 902]]))
+    # Runs of five words bring a copy into a third of the original's buckets.
+    buckets = {n: [k if n == 0 or rng.random() < 0.8**5 else 100 * n + k for k in range(40)] for n in range(151)} | {151: [9999], 152: [9999]}
+    items = spark.createDataFrame([(n, [0], buckets[n]) for n in sets], "node bigint, fingerprint array<bigint>, buckets array<bigint>")
+    compared = []
+
+    def verified(_):
+        def true_pairs(pairs):
+            found = [tuple(r) for r in pairs.collect()]
+            compared.extend(found)
+            alike = [p for p in found if len(set(sets[p[0]]) & set(sets[p[1]])) >= 0.75 * len(set(sets[p[0]]) | set(sets[p[1]]))]
+            return spark.createDataFrame(alike, "a bigint, b bigint")
+
+        return true_pairs
+
+    got = {r.node: r.component for r in linking.linked_groups(items, lambda a, b: F.lit(True), verified).collect()}
+    assert got == {n: 0 for n in range(151)}
+    assert len(compared) < 2 * len(sets)
