@@ -3,9 +3,11 @@
 A passage of ``length`` units (words or bytes) is known by its anchors: the
 runs of ``gram`` units whose hash is the least of all runs in some passage.
 Equal passages have equal anchors at equal places, so only anchors found twice
-need a closer look.  The text around such anchors is cut out, equal cuts are
-joined, and the cuts of an anchor go to one shard, whose index says which
-passages are equal.  An anchor with more text than a shard holds is spread over
+need a closer look.  The text around an anchor, as far as passages over it can
+reach, is its cut, known by a hash.  If all cuts of an anchor are equal, the
+first of them holds the first place of every passage in the others.  Otherwise
+one copy of each different cut is taken from the texts; the cuts of an anchor
+go to one shard, whose index says which passages are equal.  An anchor with more text than a shard holds is spread over
 several; the first places that their indexes find are then compared by a
 fingerprint of the passage.  A unit is removed when a passage over it has an
 earlier first place than its own.
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuelink.llm.texts import keyed, raw_texts, same_row, stored, text_slices, window_hashes
+from cuelink.llm.texts import keyed, raw_texts, same_row, span_hashes, text_slices, window_hashes, written
 
 
 @dataclass(frozen=True)
@@ -65,18 +67,26 @@ def anchors(units: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.n
 
 
 def _anchor_table(docs: DataFrame, p: Passages) -> DataFrame:
+    """(doc_id, text_key, anchor, cut_key, start, size) of every anchor and the cut around it."""
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             units, bounds = p.units(raw_texts(batch))
             found = [anchors(units[a:b], p.length, p.gram) for a, b in zip(bounds[:-1], bounds[1:])]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            text = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            low, high = np.asarray(bounds[:-1])[text], np.asarray(bounds[1:])[text]
+            at = np.concatenate([f[0] for f in found]) + low
+            start, end = np.maximum(low, at + p.gram - p.length), np.minimum(high, at + p.length)
+            rows = pa.array(text)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
-                pa.array(np.concatenate([f[0] for f in found]).astype(np.int32)),
                 pa.array(np.concatenate([f[1] for f in found]).view(np.int64)),
-            ], ["doc_id", "text_key", "at", "anchor"])
+                pa.array(span_hashes(units, start, end).view(np.int64)),
+                pa.array((start - low).astype(np.int32)), pa.array((end - start).astype(np.int32)),
+            ], ["doc_id", "text_key", "anchor", "cut_key", "start", "size"])
 
-    return _ordered(docs).mapInArrow(read, "doc_id bigint, text_key bigint, at int, anchor bigint")
+    return _ordered(docs).mapInArrow(
+        read, "doc_id bigint, text_key bigint, anchor bigint, cut_key bigint, start int, size int")
 
 
 def _ordered(docs: DataFrame) -> DataFrame:
@@ -84,36 +94,31 @@ def _ordered(docs: DataFrame) -> DataFrame:
     return keyed(docs).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
 
 
-def _cuts(docs: DataFrame, places: DataFrame, p: Passages) -> DataFrame:
-    """(anchor, cut, doc_id, text_key, start): the units in which passages over an anchor lie."""
+def _cuts(docs: DataFrame, wanted: DataFrame, p: Passages) -> DataFrame:
+    """(anchor, cut, cut_key, doc_id, start, spread, part): the units of each wanted cut."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             units, bounds = p.units(raw_texts(batch))
-            rows, starts, cuts, names = [], [], [], []
-            columns = zip(batch.column("places").to_pylist(), batch.column("anchors").to_pylist(), bounds[:-1], bounds[1:])
-            for n, (places, anchors, low, high) in enumerate(columns):
-                for at, anchor in sorted(set(zip(places, anchors))):
-                    start = max(low, low + at + p.gram - p.length)
-                    cuts.append(units[start : min(high, low + at + p.length)].tobytes())
-                    rows.append(n)
-                    starts.append(start - low)
-                    names.append(anchor)
-            rows = pa.array(rows, pa.int64())
+            lists = batch.column("cuts")
+            rows = pa.array(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()))
+            own = lists.flatten()
+            start, size = own.field("start").to_numpy(), own.field("size").to_numpy()
+            begin = np.asarray(bounds[:-1])[rows.to_numpy()] + start
+            cuts = pa.array([units[a:b].tobytes() for a, b in zip(begin.tolist(), (begin + size).tolist())], pa.binary())
             yield pa.RecordBatch.from_arrays([
-                pa.array(names, pa.int64()), pa.array(cuts, pa.binary()), batch.column("doc_id").take(rows),
-                batch.column("text_key").take(rows), pa.array(starts, pa.int32()),
-            ], ["anchor", "cut", "doc_id", "text_key", "start"])
+                own.field("anchor"), cuts, own.field("cut_key"), batch.column("doc_id").take(rows),
+                own.field("start"), own.field("spread"), own.field("part"),
+            ], ["anchor", "cut", "cut_key", "doc_id", "start", "spread", "part"])
 
-    by_text = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("at", "anchor")).alias("p")).select(
-        "doc_id", "text_key", F.col("p.at").alias("places"), F.col("p.anchor").alias("anchors"))
+    by_text = wanted.groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("anchor", "cut_key", "start", "size", "spread", "part")).alias("cuts"))
     texts = _ordered(docs)
-    return texts.join(by_text, same_row(texts, by_text)).select(
-        texts["doc_id"], texts["text_key"], "text", "places", "anchors"
-    ).mapInArrow(cut, "anchor bigint, cut binary, doc_id bigint, text_key bigint, start int")
+    return texts.join(by_text, same_row(texts, by_text)).select(texts["doc_id"], "text", "cuts").mapInArrow(
+        cut, "anchor bigint, cut binary, cut_key bigint, doc_id bigint, start int, spread boolean, part bigint")
 
 
-def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
+def _first_places(docs: DataFrame, cuts: DataFrame, p: Passages) -> DataFrame:
     """(anchor, cut_key, runs): for the passages of a cut, by their start in it, the first place of an equal one.
 
     A run holds passages at neighbouring starts whose first places are neighbours too.
@@ -121,7 +126,6 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
     of the first places they give for a passage the least is the true one.
     """
     kind = p.units([b""])[0].dtype
-    limit = p.shard_units * kind.itemsize
 
     def index(rows: list[tuple]) -> pa.RecordBatch:
         texts = [np.frombuffer(r[1], kind) for r in rows]
@@ -168,30 +172,32 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > limit and (row[5] or row[0] != held[-1][0]):
+                if held and (row[0], row[2]) == (held[-1][0], held[-1][2]):
+                    continue  # from a repeated row
+                if size > p.shard_units and (row[5] or row[0] != held[-1][0]):
                     yield index(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[1])
+                size += len(row[1]) // kind.itemsize
         if held:
             yield index(held)
 
-    one = cuts.groupBy("anchor", "cut_key").agg(F.min(F.struct("doc_id", "start", "cut")).alias("f")).select(
-        "anchor", "f.cut", "cut_key", "f.doc_id", "f.start")
+    one = written(cuts.groupBy("anchor", "cut_key").agg(F.min(F.struct("doc_id", "start", "text_key", "size")).alias("f")).select(
+        "anchor", "cut_key", "f.*"))
     # At most one row for every full shard of text.
-    large = stored(cuts.groupBy("anchor").agg(F.sum(F.length("cut")).alias("size")).where(F.col("size") > limit).select(
-        "anchor", F.ceil(F.col("size") / limit).alias("parts")))
+    large = written(one.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > p.shard_units).select(
+        "anchor", F.ceil(F.col("size") / p.shard_units).alias("parts")))
     one = one.join(F.broadcast(large), "anchor", "left").select(
-        "anchor", "cut", "cut_key", "doc_id", "start", F.col("parts").isNotNull().alias("spread"),
+        "anchor", "cut_key", "doc_id", "start", "text_key", "size", F.col("parts").isNotNull().alias("spread"),
         F.coalesce(F.pmod("cut_key", "parts"), F.lit(0)).alias("part"))
     # An explicit number keeps small partitions apart: the search costs far more than its input's size suggests.
     tasks = int(cuts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = one.repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part").drop("part").mapInArrow(
+    found = _cuts(docs, one, p).repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part", "cut_key").drop("part").mapInArrow(
         shards, "anchor bigint, cut_key bigint, runs array<struct<low:int,high:int,doc:bigint,at:int>>, "
         "unsure array<struct<low:int,mark:binary,doc:bigint,at:int>>")
     if not large.take(1):
         return found.drop("unsure")
-    found = stored(found)
+    found = written(found)
     unsure = found.select("anchor", "cut_key", F.explode("unsure").alias("u")).select("anchor", "cut_key", "u.*")
     first = unsure.groupBy("anchor", "mark").agg(F.min(F.struct("doc", "at")).alias("f"), F.max(F.struct("doc", "at")).alias("l"))
     first = first.where(F.col("f") != F.col("l")).select("anchor", "mark", "f")
@@ -202,17 +208,24 @@ def _first_places(cuts: DataFrame, p: Passages) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, p: Passages) -> DataFrame:
     """(doc_id, text_key, lows, highs): the spans of units under passages that have an earlier equal one."""
-    found = _anchor_table(docs, p)
-    twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    cuts = stored(_cuts(docs, found.join(twice, "anchor"), p).withColumn("cut_key", F.xxhash64("cut")))
-    firsts = _first_places(cuts, p)
-    runs = cuts.drop("cut").join(firsts, ["anchor", "cut_key"]).select("doc_id", "text_key", "start", F.explode("runs").alias("r"))
+    place = F.struct("doc_id", "start")
+    found = written(_anchor_table(docs, p))
+    twice = written(found.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), (F.min("cut_key") != F.max("cut_key")).alias("varied")
+    ).where("n > 1").select("anchor", "first", "varied"))
+    found = written(found.join(twice, "anchor"))
+    earlier = F.col("first") < place if p.within_document else F.col("first.doc_id") < F.col("doc_id")
+    whole = found.where(~F.col("varied") & earlier).select(
+        "doc_id", "text_key", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high"))
+
+    cuts = found.where("varied").drop("first", "varied")
+    runs = cuts.join(_first_places(docs, cuts, p), ["anchor", "cut_key"]).select("doc_id", "text_key", "start", F.explode("runs").alias("r"))
     earlier = F.col("r.doc") < F.col("doc_id")
     if p.within_document:
         earlier = earlier | ((F.col("r.doc") == F.col("doc_id")) & (F.col("r.at") < F.col("start") + F.col("r.low")))
     spans = runs.where(earlier).select(
         "doc_id", "text_key", (F.col("start") + F.col("r.low")).alias("low"), (F.col("start") + F.col("r.high") + p.length).alias("high"))
-    return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("low", "high")).alias("s")).select(
+    return spans.unionByName(whole).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("low", "high")).alias("s")).select(
         "doc_id", "text_key", F.col("s.low").alias("lows"), F.col("s.high").alias("highs"))
 
 

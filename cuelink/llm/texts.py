@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuelink.session import checkpoint_root
+from cuelink.session import checkpoint_root, work_dir
 
 # The space and the control characters from tab to carriage return; the same
 # set that bytes.split() separates at.
@@ -59,6 +59,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the session's shared folder, read from there on.
+
+    It takes less disk than a checkpoint, and joins know its size.
+    """
+    path = work_dir(df.sparkSession, "texts")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def same_row(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on (doc_id, text_key) that also matches null ids."""
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
@@ -131,3 +141,11 @@ def window_hashes(units: np.ndarray, width: int) -> np.ndarray:
         total *= np.uint64(_STEP)
         total += units[k : k + n]
     return mixed(total)
+
+
+def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of units between the given places, whatever their lengths."""
+    up, down = _power_tables(len(units) + 1)
+    sums = np.zeros(len(units) + 1, np.uint64)
+    np.cumsum(mixed(units.astype(np.uint64) + np.uint64(1)) * up[: len(units)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
