@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cuelink.llm.linking import distance, linked_groups
 from cuelink.llm.texts import (
-    NOT_SPACE, keyed, mixed, packed, raw_texts, same_row, stored, text_slices, window_hashes, word_hashes,
+    NOT_SPACE, keyed, mixed, packed, raw_texts, same_row, text_slices, window_hashes, word_hashes, written,
 )
 
 SHINGLE = 5
@@ -113,16 +113,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and blank texts have no set and no component and are linked with nothing;
     rows with equal sets form one group, also under one doc_id.
     """
-    signed = stored(signatures(docs))
+    signed = written(signatures(docs))
     one = signed.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min_by(
             F.struct("doc_id", "text_key", "fingerprint", "buckets"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
         ).alias("r")
     )
-    items = stored(one.select("node", "r.*"))
+    items = written(one.select("node", "r.*"))
 
     def verified(candidates: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        sets = stored(_sets_of(docs, items.select("node", "doc_id", "text_key").join(candidates, "node")))
+        sets = written(_sets_of(docs, items.select("node", "doc_id", "text_key").join(candidates, "node")))
 
         def true_pairs(pairs: DataFrame) -> DataFrame:
             both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a").join(
