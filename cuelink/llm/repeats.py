@@ -252,7 +252,8 @@ def suffix_order(units: np.ndarray, depth: int, packed: int) -> tuple[np.ndarray
     as known before the last doubling.  The first ``packed`` units are compared
     as one number.
 
-    Positions past the end count as less than any unit.
+    Positions past the end count as less than any unit.  Suffixes equal in all
+    compared units come in any order.
     """
     n = len(units)
     rank = units.astype(np.uint64) + np.uint64(1)
@@ -267,8 +268,8 @@ def suffix_order(units: np.ndarray, depth: int, packed: int) -> tuple[np.ndarray
         group = rank
         after = np.concatenate([rank[width:], np.zeros(min(width, n), np.uint64)])[:n]
         key = rank << np.uint64(32) | after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0).astype(np.uint64) + np.uint64(1)
         width *= 2
-    return np.argsort(rank, kind="stable"), group.astype(np.int64) - 1, width // 2
+    return np.argsort(rank), group.astype(np.int64) - 1, width // 2
