@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -82,3 +84,22 @@ def work_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     restarted job finds its progress; without one every call gets a new folder.
     """
     return f"{checkpoint_root(spark).rstrip('/')}/cuelink/{name}/{run_id or uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries run within it delete their shuffle files when they end, not when the driver next collects garbage.
+
+    Meant for tables that are written and read back: nothing needs the
+    shuffles any more, and a job of many steps would fill the executors' disks.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

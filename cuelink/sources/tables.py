@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuelink.session import shuffles_freed
+
 from cuelink.functions.text import trim_spaces
 from cuelink.sources import schemas
 
@@ -205,7 +207,8 @@ def store_table(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with shuffles_freed(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
