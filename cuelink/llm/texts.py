@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuelink.session import checkpoint_root, work_dir
+from cuelink.session import checkpoint_root, shuffles_freed, work_dir
 
 # The space and the control characters from tab to carriage return; the same
 # set that bytes.split() separates at.
@@ -65,7 +65,8 @@ def written(df: DataFrame) -> DataFrame:
     It takes less disk than a checkpoint, and joins know its size.
     """
     path = work_dir(df.sparkSession, "texts")
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
