@@ -5,9 +5,12 @@ runs of ``gram`` units whose hash is the least of all runs in some passage.
 Equal passages have equal anchors at equal places, so only anchors found twice
 need a closer look.  The text around an anchor, as far as passages over it can
 reach, is its cut, known by a hash.  If all cuts of an anchor are equal, the
-first of them holds the first place of every passage in the others.  Otherwise
-one copy of each different cut is taken from the texts; the cuts of an anchor
-go to one shard, whose index says which passages are equal.  An anchor with more text than a shard holds is spread over
+first of them holds the first place of every passage in the others.  Different
+cuts can share a passage only if they agree in half of its other units before
+the anchor or after it; a cut that agrees with no other one in either is
+settled by its own copies alike.  One copy of each remaining cut is taken from
+the texts; the cuts of an anchor go to one shard, whose index says which
+passages are equal.  An anchor with more text than a shard holds is spread over
 several; the first places that their indexes find are then compared by a
 fingerprint of the passage.  A unit is removed when a passage over it has an
 earlier first place than its own.
@@ -67,7 +70,12 @@ def anchors(units: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.n
 
 
 def _anchor_table(docs: DataFrame, p: Passages) -> DataFrame:
-    """(doc_id, text_key, anchor, cut_key, start, size) of every anchor and the cut around it."""
+    """(doc_id, text_key, anchor, cut_key, sides, start, size) of every anchor and the cut around it.
+
+    ``sides`` holds two short hashes, of what comes before and after the anchor as far as half of a
+    passage's other units; 0 where the text ends before that.
+    """
+    half = (p.length - p.gram + 1) // 2
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -77,16 +85,19 @@ def _anchor_table(docs: DataFrame, p: Passages) -> DataFrame:
             low, high = np.asarray(bounds[:-1])[text], np.asarray(bounds[1:])[text]
             at = np.concatenate([f[0] for f in found]) + low
             start, end = np.maximum(low, at + p.gram - p.length), np.minimum(high, at + p.length)
+            before = np.where(at - half >= low, span_hashes(units, np.maximum(low, at - half), at), 0) >> np.uint64(32)
+            after = at + p.gram
+            after = np.where(after + half <= high, span_hashes(units, after, np.minimum(high, after + half)), 0) >> np.uint64(32)
             rows = pa.array(text)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
                 pa.array(np.concatenate([f[1] for f in found]).view(np.int64)),
-                pa.array(span_hashes(units, start, end).view(np.int64)),
+                pa.array(span_hashes(units, start, end).view(np.int64)), pa.array((before << np.uint64(32) | after).view(np.int64)),
                 pa.array((start - low).astype(np.int32)), pa.array((end - start).astype(np.int32)),
-            ], ["doc_id", "text_key", "anchor", "cut_key", "start", "size"])
+            ], ["doc_id", "text_key", "anchor", "cut_key", "sides", "start", "size"])
 
     return _ordered(docs).mapInArrow(
-        read, "doc_id bigint, text_key bigint, anchor bigint, cut_key bigint, start int, size int")
+        read, "doc_id bigint, text_key bigint, anchor bigint, cut_key bigint, sides bigint, start int, size int")
 
 
 def _ordered(docs: DataFrame) -> DataFrame:
@@ -118,6 +129,23 @@ def _cuts(docs: DataFrame, wanted: DataFrame, p: Passages) -> DataFrame:
         cut, "anchor bigint, cut binary, cut_key bigint, doc_id bigint, start int, spread boolean, part bigint")
 
 
+def _different_cuts(cuts: DataFrame) -> DataFrame:
+    """(anchor, cut_key, doc_id, start, text_key, size, close): the first place of each different cut.
+
+    ``close`` tells whether another cut of the anchor has the same side; cuts that are neither close nor repeated are left out.
+    """
+    one = written(cuts.groupBy("anchor", "cut_key").agg(
+        F.min(F.struct("doc_id", "start", "text_key", "size", "sides")).alias("f"), F.count(F.lit(1)).alias("n")
+    ).select("anchor", "cut_key", "f.*", "n"))
+    before, after = F.shiftrightunsigned("sides", 32), F.col("sides").bitwiseAND((1 << 32) - 1)
+    sides = one.select("anchor", "cut_key", F.explode(F.array(
+        F.when(before != 0, F.xxhash64("anchor", before)), F.when(after != 0, F.xxhash64("anchor", -after)))).alias("side")).where("side is not null")
+    shared = sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side")
+    close = sides.join(shared, "side").select("anchor", "cut_key").distinct().withColumn("close", F.lit(True))
+    return written(one.join(close, ["anchor", "cut_key"], "left").where("close or n > 1").select(
+        "anchor", "cut_key", "doc_id", "start", "text_key", "size", F.coalesce("close", F.lit(False)).alias("close")))
+
+
 def _first_places(docs: DataFrame, cuts: DataFrame, p: Passages) -> DataFrame:
     """(anchor, cut_key, runs): for the passages of a cut, by their start in it, the first place of an equal one.
 
@@ -182,8 +210,10 @@ def _first_places(docs: DataFrame, cuts: DataFrame, p: Passages) -> DataFrame:
         if held:
             yield index(held)
 
-    one = written(cuts.groupBy("anchor", "cut_key").agg(F.min(F.struct("doc_id", "start", "text_key", "size")).alias("f")).select(
-        "anchor", "cut_key", "f.*"))
+    different = _different_cuts(cuts)
+    one = different.where("close")
+    run = F.struct(F.lit(0).alias("low"), (F.col("size") - p.length).alias("high"), F.col("doc_id").alias("doc"), F.col("start").alias("at"))
+    alone = different.where("not close").select("anchor", "cut_key", F.array(run).alias("runs"))
     # At most one row for every full shard of text.
     large = written(one.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > p.shard_units).select(
         "anchor", F.ceil(F.col("size") / p.shard_units).alias("parts")))
@@ -196,13 +226,13 @@ def _first_places(docs: DataFrame, cuts: DataFrame, p: Passages) -> DataFrame:
         shards, "anchor bigint, cut_key bigint, runs array<struct<low:int,high:int,doc:bigint,at:int>>, "
         "unsure array<struct<low:int,mark:binary,doc:bigint,at:int>>")
     if not large.take(1):
-        return found.drop("unsure")
+        return found.drop("unsure").unionByName(alone)
     found = written(found)
     unsure = found.select("anchor", "cut_key", F.explode("unsure").alias("u")).select("anchor", "cut_key", "u.*")
     first = unsure.groupBy("anchor", "mark").agg(F.min(F.struct("doc", "at")).alias("f"), F.max(F.struct("doc", "at")).alias("l"))
     first = first.where(F.col("f") != F.col("l")).select("anchor", "mark", "f")
     moved = unsure.join(first, ["anchor", "mark"]).where(F.struct("doc", "at") != F.col("f"))
-    return found.drop("unsure").unionByName(moved.groupBy("anchor", "cut_key").agg(
+    return found.drop("unsure").unionByName(alone).unionByName(moved.groupBy("anchor", "cut_key").agg(
         F.collect_list(F.struct("low", F.col("low").alias("high"), "f.doc", "f.at")).alias("runs")))
 
 
