@@ -285,20 +285,29 @@ def suffix_order(units: np.ndarray, depth: int, packed: int) -> tuple[np.ndarray
     Positions past the end count as less than any unit.
     """
     n = len(units)
-    rank = units.astype(np.uint64) + np.uint64(1)
+    first = units.astype(np.uint64) + np.uint64(1)
     if packed > 1:
-        padded = np.concatenate([rank, np.zeros(packed, np.uint64)])
-        rank = np.zeros(n, np.uint64)
+        padded = np.concatenate([first, np.zeros(packed - 1, np.uint64)])
+        first = np.zeros(n, np.uint64)
         for k in range(packed):
-            rank = rank << np.uint64(64 // packed) | padded[k : k + n]
-    rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64) + np.uint64(1)
-    width, group = packed, rank
+            first = first << np.uint64(64 // packed) | padded[k : k + n]
+    order = np.argsort(first, kind="stable")
+    new = np.ones(n, bool)  # where a suffix differs from the one before it
+    new[1:] = first[order[1:]] != first[order[:-1]]
+    rank = np.zeros(2 * max(depth, packed) + n, np.int64)  # 0 past the end
+    rank[order] = 1 + np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    width = packed
     while width < depth:
-        group = rank
-        after = np.concatenate([rank[width:], np.zeros(min(width, n), np.uint64)])[:n]
-        key = rank << np.uint64(32) | after
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0).astype(np.uint64) + np.uint64(1)
+        if 2 * width >= depth:
+            group = np.empty(n, np.int64)
+            group[order] = np.cumsum(new) - 1
+        # A suffix that differs from both neighbours has its final place.
+        several = np.flatnonzero(~(new & np.append(new[1:], True)))
+        suffixes = order[several]
+        key = rank[suffixes] << 32 | rank[suffixes + width]
+        by = np.argsort(key, kind="stable")
+        order[several], key = suffixes[by], key[by]
+        new[several[1:]] = key[1:] != key[:-1]
+        rank[order[several]] = 1 + np.maximum.accumulate(np.where(new[several], several, 0))
         width *= 2
-    return np.argsort(rank, kind="stable"), group.astype(np.int64) - 1, width // 2
+    return order, group, width // 2

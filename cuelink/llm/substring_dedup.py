@@ -30,23 +30,23 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) ->
     """For every start the number of its group: starts of one group begin the same ``length`` bytes."""
     order, _, _ = suffix_order(text, length, packed=7)
     n = len(text)
-    place = np.empty(n + 1, np.int64)
-    place[order] = np.arange(n)
-    place[n] = -1
+    place = np.zeros(n + 1, np.int64)  # rows count from 1; the end of the text is row 0
+    place[order] = np.arange(1, n + 1)
     first = text[order]
     boundary = np.concatenate([[True], first[1:] != first[:-1]])  # common prefix of 0
     open_rows = np.flatnonzero(~boundary)
     # Where the suffixes stand that follow the first byte of each row and of the row before.
     here, before = place[order[open_rows] + 1], place[order[open_rows - 1] + 1]
     low, high = np.minimum(here, before), np.maximum(here, before)
+    seen = np.zeros(n + 1, np.int32)
     for _ in range(length - 1):
-        if not len(open_rows):
-            break
-        seen = np.cumsum(boundary, dtype=np.int32)
-        found = (low < 0) | (seen[high] > seen[low])
+        np.cumsum(boundary, out=seen[1:])
+        found = seen[high] > seen[low]
         boundary[open_rows[found]] = True
-        open_rows, low, high = open_rows[~found], low[~found], high[~found]
-    return np.cumsum(boundary)[place[starts]]
+        # Settled rows stay settled, so they are only dropped once they are many.
+        if 8 * np.count_nonzero(found) > len(found):
+            open_rows, low, high = open_rows[~found], low[~found], high[~found]
+    return np.cumsum(boundary)[place[starts] - 1]
 
 
 PASSAGES = Passages(LENGTH, 24, _bytes, equal_strings, within_document=True)
