@@ -238,8 +238,8 @@ def title_distances(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -
         lines, songs, "my_lookup_key", "lookup_key", line_hot_keys(reports, lookup), [ID, "input_title"], how="inner"
     )
     distance = text.title_distance("input_title", "database_song_title")
-    # An index can list a code under several repaired forms of one key.
-    return pairs.select(ID, "database_song_code", "input_title", "database_song_title", distance.alias("distance")).distinct()
+    # A title has one key, and both sides are distinct: no pair comes twice.
+    return pairs.select(ID, "database_song_code", "input_title", "database_song_title", distance.alias("distance"))
 
 
 def top_scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
