@@ -198,12 +198,16 @@ def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
 
     Only (id, key, writers) matter, so lines are deduplicated to those
     before the key join, and songs to (key, code, writers) with their
-    tokens; each output pair is scored once.
+    tokens.  A pair can come twice only from an id that reported the same
+    writers under several keys, so only the pairs of those are deduplicated.
     """
+    same_writers = Window.partitionBy(ID, "input_writers")
+    several = F.min("my_lookup_key").over(same_writers) != F.max("my_lookup_key").over(same_writers)
     lines = (
         keyed_reports(reports.select(ID, "input_title", "input_writers"))
         .select(ID, "my_lookup_key", "input_writers")
         .distinct()
+        .withColumn("_several", F.coalesce(several, F.lit(False)))
         .withColumn("cleaned_writers", text.clean_input_writers("input_writers"))
     )
     songs = (
@@ -212,17 +216,19 @@ def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
         .select("lookup_key", "database_song_code", "database_song_writers", "writer_tokens")
         .distinct()
     )
-    pairs = skew.salted_key_join(
-        lines, songs, "my_lookup_key", "lookup_key", line_hot_keys(reports, lookup), [ID, "input_writers"], how="inner"
-    )
-    scored = pairs.select(
-        ID,
-        "database_song_code",
-        "input_writers",
-        "database_song_writers",
-        text.writer_score("cleaned_writers", "writer_tokens").alias("similarity"),
-    )
-    return scored.distinct()
+    hot = line_hot_keys(reports, lookup)
+
+    def scored(own: DataFrame) -> DataFrame:
+        pairs = skew.salted_key_join(own, songs, "my_lookup_key", "lookup_key", hot, [ID, "input_writers"], how="inner")
+        return pairs.select(
+            ID,
+            "database_song_code",
+            "input_writers",
+            "database_song_writers",
+            text.writer_score("cleaned_writers", "writer_tokens").alias("similarity"),
+        )
+
+    return scored(lines.where(~F.col("_several"))).unionByName(scored(lines.where("_several")).distinct())
 
 
 def title_distances(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -35,3 +35,11 @@ def test_distances_are_distinct_without_a_pass_over_all_pairs(spark):
     distances = matching.title_distances(reports, lookup, catalog)
     assert sorted((r[ID], r.input_title) for r in distances.collect()) == [("1", "Blue Moon"), ("1", "Red Moon"), ("2", "Blue Moon")]
     assert not plan(distances).lstrip().startswith("Aggregate")
+
+
+def test_only_ids_with_several_keys_have_their_writer_scores_deduplicated(spark):
+    reports, lookup, catalog = linked(spark)
+    scores = matching.writer_scores(reports, lookup, catalog)
+    found = sorted((r[ID], r.input_writers or "", r.similarity) for r in scores.collect())
+    assert found == [("1", "Ann Lee", 10399), ("2", "", 0), ("2", "Ann Lee", 10399)]
+    assert not plan(scores).lstrip().startswith("Aggregate")
