@@ -102,45 +102,46 @@ _BLANK = r"^[\s\p{Z}\x1c-\x1f\x85]*$"
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Fill, blanks, distinct values and longest text of every column of every table.
 
-    Each table is scanned once: one aggregate computes all of its columns'
-    figures, and the row is then unpivoted into one row per column.
+    Every table becomes rows of (column, value), which are counted per
+    distinct value first: a task holds one short row for each value it
+    meets, and the other figures follow from the counts.
     """
     parts = []
     for table_name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        names = []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            is_text = isinstance(field.dataType, T.StringType)
-            names.append((i, field.name, is_text))
-            aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_null{i}"))
-            aggs.append(
-                (F.count(F.when(c.rlike(_BLANK), 1)) if is_text else F.lit(0).cast("long")).alias(f"_blank{i}")
-            )
-            aggs.append(F.countDistinct(c).alias(f"_dist{i}"))
-            aggs.append(
-                (F.max(F.length(c)) if is_text else F.lit(None).cast("int")).alias(f"_len{i}")
-            )
-        row = df.agg(*aggs)
-        entries = [
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.col("_rows").cast("long").alias("row_count"),
-                F.col(f"_null{i}").cast("long").alias("null_count"),
-                F.col(f"_blank{i}").cast("long").alias("blank_count"),
-                F.col(f"_dist{i}").cast("long").alias("distinct_count"),
-                F.col(f"_len{i}").cast("int").alias("max_length"),
-            )
-            for i, name, _ in names
-        ]
-        parts.append(row.select(F.inline(F.array(*entries))))
+        columns = df.schema.fields
+        values = [F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(columns)]
+        counted = df.select(F.inline(F.array(*values))).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+        is_text = F.col("i").isin([i for i, f in enumerate(columns) if isinstance(f.dataType, T.StringType)])
+        figures = counted.groupBy("i").agg(
+            F.sum("n").alias("row_count"),
+            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+            F.sum(F.when(is_text & F.col("v").rlike(_BLANK), F.col("n")).otherwise(0)).alias("blank_count"),
+            F.count("v").alias("distinct_count"),
+            F.max(F.when(is_text, F.length("v"))).alias("max_length"),
+        )
+        names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(columns)], "_i int, column_name string")
+        # An empty table has its columns too, with zeros.
+        parts.append(names.join(figures, names["_i"] == figures["i"], "left").select(
+            F.lit(table_name).alias("table_name"), "column_name",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "blank_count", "distinct_count")],
+            "max_length",
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _as_text(field: T.StructField) -> Column:
+    """The column's values as text that differs exactly where the values do."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.TimestampType):
+        c = F.unix_micros(c)  # local times repeat when clocks go back
+    elif isinstance(field.dataType, T.FractionalType):
+        c = c + F.lit(0).cast(field.dataType)  # -0.0 equals 0.0
+    return c.cast("string")
+
+
 def orphan_lookup_codes(lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """Index entries whose code has no catalog row, with how often they are stored."""
     pairs = (

@@ -43,3 +43,14 @@ def test_only_ids_with_several_keys_have_their_writer_scores_deduplicated(spark)
     found = sorted((r[ID], r.input_writers or "", r.similarity) for r in scores.collect())
     assert found == [("1", "Ann Lee", 10399), ("2", "", 0), ("2", "Ann Lee", 10399)]
     assert not plan(scores).lstrip().startswith("Aggregate")
+
+
+def test_profile_counts_values_in_narrow_rows(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 0.0), (" ", 1, -0.0), (None, None, 1.5), ("a", 2, None)], "s string, n int, d double")
+    profile = quality.column_profile({"t": df, "none": df.where(F.lit(False))})
+    assert sorted(tuple(r) for r in profile.collect()) == [
+        ("none", "d", 0, 0, 0, 0, None), ("none", "n", 0, 0, 0, 0, None), ("none", "s", 0, 0, 0, 0, None),
+        ("t", "d", 4, 1, 0, 2, None), ("t", "n", 4, 1, 0, 2, None), ("t", "s", 4, 1, 1, 2, 1),
+    ]
+    assert "Expand" not in plan(profile)
