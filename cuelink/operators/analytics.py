@@ -32,7 +32,7 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def current_lines_with_match(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every id's current line beside its best-match song, similarity and key."""
+    """Every id's current line beside its best-match song and similarity."""
     return current_of(lines_with_match(reports, lookup, catalog))
 
 
@@ -55,7 +55,7 @@ def current_of(scored: DataFrame) -> DataFrame:
     from cuelink.operators.quality import CURRENT_LINE_ORDER, REPORT_COLUMNS
 
     per_id = scored.groupBy(ID).agg(
-        first_of(scored, matching.WINNER_ORDER, ["database_song_code", "similarity", "my_lookup_key"]).alias("_w"),
+        first_of(scored, matching.SONG_ORDER, ["database_song_code", "similarity"]).alias("_w"),
         first_of(scored, CURRENT_LINE_ORDER, [c for c in REPORT_COLUMNS if c != ID]).alias("_c"),
     )
     return per_id.select(
@@ -63,7 +63,6 @@ def current_of(scored: DataFrame) -> DataFrame:
         *[F.col(f"_c.{c}").alias(c) for c in REPORT_COLUMNS if c != ID],
         F.col("_w.database_song_code").alias("database_song_code"),
         F.col("_w.similarity").alias("similarity"),
-        F.col("_w.my_lookup_key").alias("_win_key"),
     )
 
 

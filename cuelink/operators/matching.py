@@ -33,6 +33,9 @@ WINNER_ORDER = (
     asc("database_song_writers"),
 )
 
+# The terms that decide an id's song; the others choose among its lines and catalog rows.
+SONG_ORDER = WINNER_ORDER[:3]
+
 # What a winner carries beyond the published columns: the report row's
 # writers (for explanations), its arrival (for exact merges) and, when the
 # source had one, its position (for delivering in input order).

@@ -30,6 +30,15 @@ def linked(spark):
     return reports, lookup, catalog
 
 
+def test_kept_terms_of_the_order_are_sent_once(spark):
+    df = spark.createDataFrame(
+        [("a", 1, "x", "p"), ("a", 2, "y", "q"), ("a", 2, None, "r"), ("b", 1, None, None)], "k string, n int, t string, u string")
+    best = pick_first(df, ["k"], [desc("n"), asc("t")], ["k", "n", "t", "u"])
+    assert sorted(map(tuple, best.collect())) == [("a", 2, "y", "q"), ("b", 1, None, None)]
+    least = re.search(r"min\((struct\(.*?\))\)", plan(df.groupBy("k").agg(first_of(df, [asc("t")], ["t", "u"]).alias("b"))))
+    assert len(re.findall(r"\bt#\d+", least.group(1))) == 2  # the null flag and the value
+
+
 def test_distances_are_distinct_without_a_pass_over_all_pairs(spark):
     reports, lookup, catalog = linked(spark)
     distances = matching.title_distances(reports, lookup, catalog)
