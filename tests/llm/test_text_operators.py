@@ -11,6 +11,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -257,6 +258,19 @@ def test_states_learn_every_word_of_a_large_vocabulary(spark):
     assert (ones["s0"] > ones["s1"]).all() and (others["s0"] < others["s1"]).all()
 
 
+def test_learning_states_leaves_no_shuffle_files_behind(spark):
+    def on_disk() -> int:
+        local = Path(spark.sparkContext.getConf().get("spark.local.dir"))
+        return sum(f.stat().st_size for f in local.rglob("shuffle_*.data"))
+
+    # Made-up texts of 20,000 different words.
+    texts = [(n, " ".join(f"w{n + i}" for i in range(100))) for n in range(0, 20_000, 100)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    before = on_disk()
+    assert hidden_markov.score_texts(docs, docs).schema["score"].dataType.simpleString() == "double"
+    assert on_disk() - before < 1_000_000
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     rng = np.random.default_rng(1)
     emits = rng.random((4, hidden_markov.STATES))
