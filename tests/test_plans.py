@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from cuelink.operators import approx
+from cuelink.operators import approx, recovery
 from cuelink.plans import jobs
 
 
@@ -41,6 +41,15 @@ def test_winners_aggregate_before_the_shuffle(spark, small):
     assert "partial_min" in plan
 
 
+def test_remainders_of_keys_are_not_broadcast(spark):
+    # A table of values has a known, small size.
+    keys = spark.sql("SELECT * FROM VALUES ('LONDONBRIDGE'), ('LONDNBRIDGES'), ('OTHERSONG') AS t(k)")
+    near = recovery.near_keys(keys, keys)
+    assert "Broadcast" not in _plan(near)
+    assert {(r.report_key, r.song_key, r.key_distance) for r in near.collect() if r.report_key < r.song_key} == {
+        ("LONDNBRIDGES", "LONDONBRIDGE", 2)}
+
+
 def test_similar_titles_meet_by_size_and_none_is_missed(spark):
     # Made-up titles, many of them one word or letter apart.
     rng = random.Random(5)
