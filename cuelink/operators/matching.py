@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cuelink.functions import text
 from cuelink.operators import skew
 from cuelink.operators.blocking import candidate_songs, keyed_reports, line_hot_keys
-from cuelink.operators.frames import asc, desc, materialize, pick_first, positive_sum, top_n_per_group
+from cuelink.operators.frames import asc, desc, first_of, materialize, pick_first, positive_sum, top_n_per_group
 from cuelink.operators.quality import lookup_key_codes
 from cuelink.sources.schemas import BEST_MATCH_COLUMNS, ID
 from cuelink.sources.tables import POSITION
@@ -36,18 +36,15 @@ WINNER_ORDER = (
 # The terms that decide an id's song; the others choose among its lines and catalog rows.
 SONG_ORDER = WINNER_ORDER[:3]
 
-# What a winner carries beyond the published columns: the report row's
-# writers (for explanations), its arrival (for exact merges) and, when the
-# source had one, its position (for delivering in input order).
-_WINNER_EXTRA = ("input_writers", "received_at")
+# What a winner carries beyond the published columns: its arrival (for exact
+# merges) and, where the lines have them, the report row's writers (for
+# explanations) and its position (for delivering in input order).
+_WINNER_EXTRA = ("input_writers", POSITION)
 
 
 def winner_columns(df: DataFrame) -> list[str]:
     """Columns a winner carries besides the id."""
-    keep = [c for c in BEST_MATCH_COLUMNS if c != ID] + list(_WINNER_EXTRA)
-    if POSITION in df.columns:
-        keep.append(POSITION)
-    return keep
+    return [c for c in BEST_MATCH_COLUMNS if c != ID] + ["received_at"] + [c for c in _WINNER_EXTRA if c in df.columns]
 
 
 def scored_candidates(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -78,6 +75,8 @@ PROBE_ORDER = (
 _PROBE = ("input_title", "input_writers")
 _SONG = ("database_song_code", "database_song_title", "database_song_writers")
 _PROBE_KEEP = (*_SONG, "similarity", "distance")
+# The columns that tell title and writers pairs apart, with those that their candidates were joined on.
+_PROBE_GROUP = ("my_lookup_key", skew.SALT, *_PROBE)
 
 
 def scored_probes(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def scored_probes(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
     per_key = probes.groupBy(F.col("my_lookup_key").alias("key")).agg(F.count(F.lit(1)).alias("report_rows"))
     hot = skew.hot_keys(per_key, lookup_key_codes(lookup))
     songs = candidate_songs(lookup, catalog)
-    return skew.salted_key_join(probes, songs, "my_lookup_key", "lookup_key", hot, _PROBE).withColumns(
+    return skew.salted_key_join(probes, songs, "my_lookup_key", "lookup_key", hot, _PROBE, keep_salt=True).withColumns(
         {
             "similarity": text.writer_score("cleaned_writers", "writer_tokens"),
             "distance": text.title_distance("input_title", "database_song_title"),
@@ -106,15 +105,21 @@ def scored_probes(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) ->
     )
 
 
+def _probe_digest() -> Column:
+    """128 bits that stand for a line's title and writers, NULLs told from empty text."""
+    size = F.coalesce(F.length("input_title"), F.lit(-1))
+    return F.unhex(F.md5(F.concat_ws(":", size, "input_title", "input_writers")))
+
+
 def on_lines(lines: DataFrame, per_probe: DataFrame) -> DataFrame:
     """Report lines (non-NULL id) with what was found for their title and writers, NULLs equal.
 
-    A pair holding a large share of the lines is split by adaptive execution.
+    The lines meet it by a digest, so the texts are shuffled once per distinct
+    pair and not once per line.  A pair holding a large share of the lines is
+    split by adaptive execution.
     """
-    found = per_probe.withColumnsRenamed({"input_title": "_t", "input_writers": "_w"})
-    lines = lines.where(F.col(ID).isNotNull())
-    on = lines["input_title"].eqNullSafe(found["_t"]) & lines["input_writers"].eqNullSafe(found["_w"])
-    return lines.join(found, on).drop("_t", "_w")
+    lines = lines.where(F.col(ID).isNotNull()).withColumn("_probe", _probe_digest()).drop(*_PROBE)
+    return lines.join(per_probe.withColumn("_probe", _probe_digest()), "_probe").drop("_probe", skew.SALT)
 
 
 def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def probe_bests(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> Da
     have a catalog row (candidates_with_song).
     """
     pairs = scored_probes(reports, lookup, catalog)
-    return pick_first(pairs, ["my_lookup_key", *_PROBE], PROBE_ORDER, list(_PROBE_KEEP), [
+    return pick_first(pairs, _PROBE_GROUP, PROBE_ORDER, list(_PROBE_KEEP), [
         F.max(F.col("lookup_song_code").isNotNull()).alias("hit"),
         F.count("database_song_code").alias("candidates_with_song"),
     ])
@@ -144,7 +149,7 @@ def leading_candidates(
         place = F.rank().over(Window.partitionBy(*by).orderBy(*order))
         return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
-    per_probe = leading(scored_probes(reports, lookup, catalog), _PROBE)
+    per_probe = leading(scored_probes(reports, lookup, catalog), _PROBE_GROUP)
     lines = reports.groupBy(ID, *_PROBE).agg(F.min("received_at").alias("received_at"))
     return leading(on_lines(lines, per_probe.select("my_lookup_key", *_PROBE, *_PROBE_KEEP)), (ID,))
 
@@ -166,7 +171,7 @@ def winners(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFr
     that order candidates across lines (arrival, report title) are constant
     within a line.
     """
-    return pick_winners(line_bests(reports, lookup, catalog))
+    return pick_winners(line_bests(reports, lookup, catalog).drop("input_writers"))
 
 
 def winners_from_all_pairs(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -196,6 +201,17 @@ def merge_new_lines(previous: DataFrame, reports_new: DataFrame, lookup: DataFra
     return merge_winners(previous, line_bests(reports_new, lookup, catalog))
 
 
+def song_changes(reports: DataFrame, lookup: DataFrame, catalog: DataFrame, earlier: Column) -> DataFrame:
+    """(id, old, new) of every id with an earlier line: its song's code and similarity by those lines and by all."""
+    lines = line_bests(reports, lookup, catalog)
+    keep = ["database_song_code", "similarity"]
+    return lines.groupBy(ID).agg(
+        first_of(lines, SONG_ORDER, keep, among=earlier).alias("old"),
+        first_of(lines, SONG_ORDER, keep).alias("new"),
+        F.max(F.coalesce(earlier, F.lit(False))).alias("_known"),
+    ).where("_known").drop("_known")
+
+
 def writer_scores(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """The writer score of every candidate pair that has a catalog row.
 
@@ -311,9 +327,9 @@ def match_margin(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> D
     order = [F.desc("similarity"), F.asc("distance"), F.col("database_song_code").asc_nulls_last()]
     keep = ["similarity", "distance"]
     scored = scored_probes(reports, lookup, catalog)
-    per_probe = pick_first(scored, [*_PROBE, "database_song_code"], PROBE_ORDER[:2], keep)
+    per_probe = pick_first(scored, [*_PROBE_GROUP, "database_song_code"], PROBE_ORDER[:2], keep)
     lines = reports.select(ID, *_PROBE).distinct()
-    found = on_lines(lines, top_n_per_group(per_probe, _PROBE, order, 3, "_rn").drop("_rn"))
+    found = on_lines(lines, top_n_per_group(per_probe, _PROBE_GROUP, order, 3, "_rn").drop("_rn"))
     per_code = pick_first(found, [ID, "database_song_code"], PROBE_ORDER[:2], keep)
     top3 = top_n_per_group(per_code, [ID], order, 3, "_rn")
     ranked = top3.groupBy(ID).agg(
@@ -336,7 +352,7 @@ def match_margin(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> D
 
 def writer_match_explain(reports: DataFrame, lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each winner's writer score, token by token: found or not, and its points."""
-    win = winners(reports, lookup, catalog).where(
+    win = pick_winners(line_bests(reports, lookup, catalog)).where(
         F.col("database_song_writers").isNotNull() & F.col("input_writers").isNotNull()
     )
     cleaned = text.clean_input_writers("input_writers")

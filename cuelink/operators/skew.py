@@ -46,21 +46,26 @@ def salted_key_join(
     hot: DataFrame,
     spread_by: Sequence[str],
     how: str = "left",
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on key (NULLs never match), salting hot keys.
 
     ``spread_by`` are left columns whose hash spreads a hot key's rows over
-    its salts.
+    its salts.  With ``keep_salt`` the salt stays as a column: rows that agree in
+    ``spread_by`` lie together by key and salt, so grouping by these too needs no shuffle.
     """
     hot = F.broadcast(hot)
     salts = F.coalesce("_salts", F.lit(1))
-    # Null-safe equality: no NOT NULL filter on the key is inferred and pushed
-    # down to run the key rules twice; the right side has no NULL keys.
     spread = left.join(hot, left[left_key].eqNullSafe(hot["_hot_key"]), "left").withColumn(
         SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int")
     ).drop("_hot_key", "_salts")
     repeated = right.join(hot, right[right_key] == hot["_hot_key"], "left").withColumn(
         "_rsalt", F.explode(F.sequence(F.lit(0), salts - 1))
     ).drop("_hot_key", "_salts")
-    on = spread[left_key].eqNullSafe(repeated[right_key]) & (spread[SALT] == repeated["_rsalt"])
-    return spread.join(repeated, on, how).drop(SALT, "_rsalt")
+    same_key = spread[left_key] == repeated[right_key]
+    if how == "inner":
+        # Null-safe equality: no NOT NULL filter on the key is inferred and pushed
+        # down to run the key rules twice; the right side has no NULL keys.
+        same_key = spread[left_key].eqNullSafe(repeated[right_key])
+    joined = spread.join(repeated, same_key & (spread[SALT] == repeated["_rsalt"]), how).drop("_rsalt")
+    return joined if keep_salt else joined.drop(SALT)

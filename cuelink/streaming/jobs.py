@@ -141,7 +141,7 @@ def stream_match_reports(
     # A winner holds a report line's text and arrival and its song.
     types = {f.name: f.dataType.simpleString() for f in schemas.USAGE_REPORTS}
     types |= {"similarity": "int", "distance": "int"}
-    columns = (*schemas.BEST_MATCH_COLUMNS, "input_writers", "received_at")
+    columns = (*schemas.BEST_MATCH_COLUMNS, "received_at")
     schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in columns)
 
     def store_winners(batch: DataFrame, batch_id: int) -> None:
