@@ -57,5 +57,10 @@ def test_lines_meet_their_candidates_without_their_texts(tables):
         (r[ID], r.input_title, r.input_writers) for r in lines.where(F.col(ID).isNotNull()).collect())
 
 
+def test_report_lines_are_not_spread_before_their_titles_are_distinct(spark, small):
+    reports = jobs.linkage_inputs(spark, small)[0]
+    assert "Repartition" not in reports._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_winners_carry_no_writers(tables):
     assert "input_writers" not in matching.winners(*tables).columns
