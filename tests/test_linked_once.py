@@ -62,5 +62,13 @@ def test_report_lines_are_not_spread_before_their_titles_are_distinct(spark, sma
     assert "Repartition" not in reports._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_drawn_ids_are_sampled_with_all_columns(spark, small, monkeypatch):
+    drawn, draw = [], approx.sample_match_audit
+    monkeypatch.setattr(approx, "sample_match_audit", lambda matched: drawn.append(matched.columns) or draw(matched))
+    picked = jobs.sample_match_audit(spark, small)
+    assert drawn == [[ID, "licensee"]]
+    assert picked.join(jobs.best_match(spark, small), [ID, "input_title", "database_song_code"], "left_anti").count() == 0
+
+
 def test_winners_carry_no_writers(tables):
     assert "input_writers" not in matching.winners(*tables).columns
