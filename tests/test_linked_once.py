@@ -62,6 +62,13 @@ def test_report_lines_are_not_spread_before_their_titles_are_distinct(spark, sma
     assert "Repartition" not in reports._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_merge_needs_one_link(spark, tables, links, tmp_path):
+    merged = incremental.merge_match_results(spark, *tables, str(tmp_path))
+    assert links == [7]
+    want = matching.best_match(*tables)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect()))
+
+
 def test_only_drawn_ids_are_sampled_with_all_columns(spark, small, monkeypatch):
     drawn, draw = [], approx.sample_match_audit
     monkeypatch.setattr(approx, "sample_match_audit", lambda matched: drawn.append(matched.columns) or draw(matched))
