@@ -62,6 +62,12 @@ def test_report_lines_are_not_spread_before_their_titles_are_distinct(spark, sma
     assert "Repartition" not in reports._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_changed_songs_need_one_link(tables, links):
+    changes = incremental.match_result_changes(*tables)
+    assert [tuple(r) for r in changes.collect()] == [("1", None, "7", 0, 10399)]
+    assert links == [7]
+
+
 def test_merge_needs_one_link(spark, tables, links, tmp_path):
     merged = incremental.merge_match_results(spark, *tables, str(tmp_path))
     assert links == [7]
