@@ -46,20 +46,37 @@ def lines_with_match(reports: DataFrame, lookup: DataFrame, catalog: DataFrame)
 
 
 def current_of(scored: DataFrame) -> DataFrame:
-    """The current line and the best-match song of every id of :func:`lines_with_match`.
+    """The current line and the best-match song of every id of :func:`lines_with_match`."""
+    return current_at(scored, {"now": F.lit(True)}).drop("state")
 
-    Both choices are arg-min aggregates over the same lines, so one two-phase
-    aggregate by id computes them together: one shuffle, no join.
+
+def current_at(scored: DataFrame, states: dict[str, Column]) -> DataFrame:
+    """The same for several states of the table, each made of the lines its condition holds for.
+
+    All choices are arg-min aggregates over the same lines, so one two-phase
+    aggregate by id computes them together: one shuffle, no join.  An id has
+    one row per ``state`` that has a line of it.
     """
     from cuelink.operators import matching
     from cuelink.operators.quality import CURRENT_LINE_ORDER, REPORT_COLUMNS
 
-    per_id = scored.groupBy(ID).agg(
-        first_of(scored, matching.SONG_ORDER, ["database_song_code", "similarity"]).alias("_w"),
-        first_of(scored, CURRENT_LINE_ORDER, [c for c in REPORT_COLUMNS if c != ID]).alias("_c"),
-    )
+    line = [c for c in REPORT_COLUMNS if c != ID]
+    chosen = []
+    for state, holds in states.items():
+        chosen.append(F.struct(
+            F.lit(state).alias("state"),
+            F.max(F.coalesce(holds, F.lit(False))).alias("known"),
+            first_of(scored, matching.SONG_ORDER, ["database_song_code", "similarity"], among=holds).alias("w"),
+            first_of(scored, CURRENT_LINE_ORDER, line, among=holds).alias("c"),
+        ))
+    if len(chosen) == 1:
+        per_id = scored.groupBy(ID).agg(chosen[0].alias("_s"))
+    else:
+        per_id = scored.groupBy(ID).agg(F.array(*chosen).alias("_all")).select(ID, F.explode("_all").alias("_s"))
+    per_id = per_id.where("_s.known").select(ID, "_s.state", F.col("_s.w").alias("_w"), F.col("_s.c").alias("_c"))
     return per_id.select(
         ID,
+        "state",
         *[F.col(f"_c.{c}").alias(c) for c in REPORT_COLUMNS if c != ID],
         F.col("_w.database_song_code").alias("database_song_code"),
         F.col("_w.similarity").alias("similarity"),

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuelink.operators.analytics import current_of, lines_with_match, utc_date
+from cuelink.operators.analytics import current_at, current_of, lines_with_match, utc_date
 from cuelink.operators.frames import materialize
 from cuelink.operators.quality import reject_reason
 
@@ -69,10 +69,12 @@ def statement_adjustments(
     """What lines received from ``closing`` on changed in the months that had ended by then.
 
     Every line is linked once; the old statement is that of the lines received
-    before ``closing``, the new one that of all lines.
+    before ``closing``, the new one that of all lines.  Both choose their lines
+    in one pass, and only the few columns they total are stored.
     """
-    lines = materialize(lines_with_match(good_lines(reports), lookup, catalog))
-    old = usage_statement(current_of(lines.where(F.col("received_at") < F.lit(closing))))
-    new = usage_statement(current_of(lines))
+    lines = lines_with_match(good_lines(reports), lookup, catalog)
+    states = {"old": F.col("received_at") < F.lit(closing), "new": F.lit(True)}
+    current = materialize(current_at(lines, states).select("state", "licensee", "played_at", "play_count", "database_song_code"))
+    old, new = (usage_statement(current.where(F.col("state") == state)) for state in states)
     closed = F.add_months("month", 1) <= utc_date(F.lit(closing))
     return statement_changes(old.where(closed), new.where(closed))

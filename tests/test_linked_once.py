@@ -75,6 +75,22 @@ def test_merge_needs_one_link(spark, tables, links, tmp_path):
     assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect()))
 
 
+def test_states_of_the_table_are_chosen_in_one_pass(tables):
+    lines = analytics.lines_with_match(*tables)
+    early = F.col("received_at") < F.lit(incremental.DEFAULT_CUTOFF)
+    both = analytics.current_at(lines, {"old": early, "new": F.lit(True)})
+    for state, own in (("old", lines.where(early)), ("new", lines)):
+        got = both.where(F.col("state") == state).drop("state")
+        assert sorted(map(str, got.collect())) == sorted(map(str, analytics.current_of(own).collect()))
+
+
+def test_adjustments_store_only_what_they_total(tables, monkeypatch):
+    kept, store = [], statements.materialize
+    monkeypatch.setattr(statements, "materialize", lambda df: kept.append(df.columns) or store(df))
+    statements.statement_adjustments(*tables, incremental.DEFAULT_CUTOFF)
+    assert kept == [["state", "licensee", "played_at", "play_count", "database_song_code"]]
+
+
 def test_only_drawn_ids_are_sampled_with_all_columns(spark, small, monkeypatch):
     drawn, draw = [], approx.sample_match_audit
     monkeypatch.setattr(approx, "sample_match_audit", lambda matched: drawn.append(matched.columns) or draw(matched))
