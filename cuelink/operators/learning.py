@@ -89,7 +89,7 @@ def _labelled_features(
     reports: DataFrame, lookup: DataFrame, catalog: DataFrame, sample: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The features of every id, and those of the sample rows with a code, labelled."""
-    features = materialize(match_features(matching.line_bests(reports, lookup, catalog)))
+    features = materialize(match_features(matching.line_bests(reports, lookup, catalog).drop("input_writers")))
     return features, materialize(training_rows(features, features, sample))
 
 
