@@ -14,6 +14,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,38 @@ def test_line_dedup_finds_every_similar_line(spark):
     assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).collect()} == set(group)
 
 
+def test_unlike_lines_with_common_words_leave_no_rows(spark):
+    rng = random.Random(8)
+    words = prose(31, 600).split()
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=40))) for i in range(300)], "doc_id bigint, text string")
+    lines = line_dedup.line_table(docs, line_dedup.word_ranks(docs)).cache()
+    assert lines.selectExpr("sum(size(buckets))").first()[0] > 1000
+    assert line_dedup.meetings(lines).count() < 30
+
+
+def test_lines_meet_across_batches(monkeypatch):
+    monkeypatch.setattr(line_dedup, "PIECE", 50)
+    monkeypatch.setattr(line_dedup, "CROWD", 30)
+    rng = np.random.default_rng(3)
+    rows = []
+    for bucket, n in enumerate([1, 29, 2, 200, 7, 31, 30, 1, 12]):
+        flips = rng.integers(0, 64, (n, 3))
+        for node, size in enumerate(sorted(rng.integers(8, 24, n).tolist())):
+            bits = int(np.bitwise_xor.reduce(np.uint64(1) << flips[node].astype(np.uint64)).view(np.int64))
+            rows.append((bucket, size, 1000 * bucket + node, bits, -1, 0, 5))
+    names = ["bucket", "size", "node", "f0", "f1", "f2", "f3"]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i : i + 17])], names) for i in range(0, len(rows), 17)]
+    found = [r for batch in line_dedup._compared(batches) for r in batch.to_pylist()]
+    pairs = {(r["a"], r["b"]) for r in found if r["b"] is not None}
+    crowded = {(r["bucket"], r["a"]) for r in found if r["b"] is None}
+    assert {(r[0], r[2]) for r in rows if r[0] in (3, 5)} == crowded
+    assert pairs == {
+        (a[2], b[2]) for i, a in enumerate(rows) for b in rows[i + 1 :]
+        if a[0] == b[0] and a[0] not in (3, 5) and b[1] - a[1] <= b[1] // 4
+        and ((a[3] ^ b[3]) & (2**64 - 1)).bit_count() <= 2 * (b[1] // 4)
+    }
+
+
 def test_contamination(spark, docs, rows, empty):
     items = [(1, rows[4][1]), (2, " ".join(rows[9][1].split()[5:30])), (3, "one, TWO!"), (4, None), (5, "?"), (None, rows[17][1][:400])]
     bench = spark.createDataFrame(items, "item_id int, text string")
